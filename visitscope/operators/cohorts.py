@@ -275,3 +275,121 @@ def single_device_user_visits(raw_visits: DataFrame, devices: DataFrame, model:
     """All registered visits of the lowest matching user id that has any visit."""
     lowest = device_model_visits(raw_visits, devices, model).agg(F.min("user_id").alias("user_id"))
     return keep_matching(raw_visits, F.broadcast(lowest), "user_id")
+
+
+# Reference SQL (DuckDB) for the reports above, over views named after the
+# input tables.  ``{name}`` placeholders take rendered parameter literals.
+
+_USER_DAYS_WINDOW_SQL = """visit_month >= CAST(date_trunc('month', {as_of}) - INTERVAL ({months}) MONTH AS DATE)
+      AND visit_month < CAST(date_trunc('month', {as_of}) AS DATE)"""
+
+_VISIT_WINDOW_SQL = """visit_date >= CAST(date_trunc('month', {as_of}) - INTERVAL ({months}) MONTH AS DATE)
+      AND visit_date < CAST(date_trunc('month', {as_of}) AS DATE)"""
+
+ACTIVE_ANY_MONTH_VISITS_SQL = """
+SELECT * FROM visits WHERE user_id IN (
+    SELECT user_id FROM user_days
+    WHERE """ + _USER_DAYS_WINDOW_SQL + """ AND days_data >= {min_days})"""
+
+ACTIVE_EVERY_MONTH_VISITS_SQL = """
+SELECT * FROM visits WHERE user_id IN (
+    SELECT user_id FROM user_days
+    WHERE """ + _USER_DAYS_WINDOW_SQL + """
+    GROUP BY user_id
+    HAVING sum(CASE WHEN days_data >= {min_days} THEN 1 ELSE 0 END) >= {months})"""
+
+VERTICAL_ACTIVE_ANY_MONTH_VISITS_SQL = """
+SELECT * FROM visits
+WHERE user_id IN (SELECT user_id FROM user_days
+                  WHERE """ + _USER_DAYS_WINDOW_SQL + """ AND days_data >= {min_days})
+  AND brand IN (SELECT brand FROM brands WHERE vertical = {vertical})"""
+
+VERTICAL_ACTIVE_EVERY_MONTH_VISITS_SQL = """
+SELECT * FROM visits
+WHERE user_id IN (SELECT user_id FROM user_days
+                  WHERE """ + _USER_DAYS_WINDOW_SQL + """ AND days_data >= {min_days}
+                  GROUP BY user_id
+                  HAVING count(DISTINCT date_trunc('month', visit_month)) >= {months})
+  AND brand IN (SELECT brand FROM brands WHERE vertical = {vertical})"""
+
+_FREQUENT_USERS_SQL = """
+    SELECT user_id FROM visits WHERE brand = {brand}
+    GROUP BY user_id, visit_month HAVING count(*) > {more_than}"""
+
+FREQUENT_VISITOR_VISITS_SQL = "SELECT * FROM visits WHERE user_id IN (" + _FREQUENT_USERS_SQL + ")"
+
+FREQUENT_VISITOR_DAILY_VISITS_SQL = """
+SELECT visit_date, count(*) AS daily_visits FROM visits
+WHERE user_id IN (""" + _FREQUENT_USERS_SQL + """)
+GROUP BY visit_date"""
+
+FREQUENT_VISITOR_BRAND_DAILY_VISITS_SQL = """
+SELECT visit_date, count(*) AS daily_visits FROM visits
+WHERE brand = {brand} AND user_id IN (""" + _FREQUENT_USERS_SQL + """)
+GROUP BY visit_date"""
+
+FREQUENT_VISITORS_BY_BRAND_MONTH_SQL = """
+SELECT brand, visit_month, count(*) AS frequent_users, CAST(sum(n) AS BIGINT) AS frequent_visits
+FROM (SELECT brand, visit_month, user_id, count(*) AS n FROM visits
+      WHERE brand IS NOT NULL AND visit_month IS NOT NULL
+      GROUP BY brand, visit_month, user_id HAVING count(*) > {more_than}) u
+GROUP BY brand, visit_month"""
+
+USER_SDK_PAIRS_SQL = """
+SELECT DISTINCT user_id, sdk_version FROM visits
+WHERE """ + _VISIT_WINDOW_SQL + """ AND sdk_version IS NOT NULL"""
+
+SINGLE_SDK_USERS_SQL = """
+SELECT user_id, min(sdk_version) AS sdk_version FROM visits
+WHERE """ + _VISIT_WINDOW_SQL + """ AND sdk_version IS NOT NULL
+GROUP BY user_id HAVING count(DISTINCT sdk_version) = 1"""
+
+ACTIVE_USER_SDK_MONTHS_SQL = """
+SELECT DISTINCT user_id, sdk_version, visit_month FROM visits
+WHERE """ + _VISIT_WINDOW_SQL + """ AND sdk_version IS NOT NULL
+  AND user_id IN (SELECT user_id FROM (
+        SELECT user_id, CAST(date_trunc('month', visit_date) AS DATE) AS m, count(DISTINCT visit_date) AS d,
+               max(CASE WHEN visit_date IS NULL THEN 1 ELSE 0 END) AS has_null
+        FROM visits GROUP BY 1, 2) x
+      WHERE d + has_null > {more_than})"""
+
+SINGLE_SDK_ACTIVE_USERS_SQL = """
+SELECT s.user_id, s.sdk_version FROM (""" + SINGLE_SDK_USERS_SQL + """) s
+WHERE s.user_id IN (
+    SELECT user_id FROM (
+        SELECT user_id, date_trunc('month', visit_date) AS m, count(DISTINCT visit_date) AS d
+        FROM visits WHERE """ + _VISIT_WINDOW_SQL + """
+        GROUP BY 1, 2) x
+    WHERE d >= {min_days}
+    GROUP BY user_id HAVING count(*) >= {months})"""
+
+MONTHLY_ACTIVE_USER_COUNTS_SQL = """
+SELECT visit_month, count(DISTINCT user_id) AS users,
+       count(DISTINCT CASE WHEN days_data >= {min_days} THEN user_id END) AS active_users
+FROM user_days GROUP BY visit_month"""
+
+CONSECUTIVE_ACTIVE_MONTHS_SQL = """
+WITH m AS (
+    SELECT DISTINCT user_id, CAST(date_trunc('month', visit_month) AS DATE) AS month
+    FROM user_days WHERE days_data >= {min_days}
+), i AS (
+    SELECT user_id, month,
+           year(month) * 12 + month(month) - 1
+             - row_number() OVER (PARTITION BY user_id ORDER BY month) AS island
+    FROM m
+), runs AS (
+    SELECT user_id, count(*) AS len, min(month) AS run_start, max(month) AS run_end
+    FROM i GROUP BY user_id, island
+)
+SELECT user_id, CAST(len AS BIGINT) AS longest_run, run_start, run_end FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY len DESC, run_start) AS pick FROM runs) r
+WHERE pick = 1"""
+
+DEVICE_MODEL_VISITS_SQL = """
+SELECT * FROM raw_visits
+WHERE user_id IN (SELECT user_id FROM devices WHERE contains(device_model, {model}))"""
+
+SINGLE_DEVICE_USER_VISITS_SQL = """
+SELECT * FROM raw_visits
+WHERE user_id = (SELECT min(user_id) FROM raw_visits
+                 WHERE user_id IN (SELECT user_id FROM devices WHERE contains(device_model, {model})))"""

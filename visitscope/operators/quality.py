@@ -213,3 +213,101 @@ def late_registered_visits_report(raw_visits: DataFrame, filtered_visits: DataFr
         )
         .withColumn("late_share", ratio(F.col("late_deliveries"), F.col("deliveries")))
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over views named after the
+# input tables.  ``{name}`` placeholders take rendered parameter literals.
+
+BRAND_TABLE_KEY_CHECK_SQL = """
+SELECT brand, count(*) AS rows,
+       count(DISTINCT (vertical, market, flavor, date_added, foot_traffic_industry_rank,
+                       transaction_industry_rank)) AS versions
+FROM brands GROUP BY brand HAVING count(*) > 1"""
+
+VISIT_ROW_VALIDATION_SQL = """
+SELECT * FROM (
+    SELECT *, CASE
+        WHEN visit_date IS NULL THEN 'null_date'
+        WHEN visit_week IS DISTINCT FROM CAST(date_trunc('week', visit_date) AS DATE) THEN 'week_mismatch'
+        WHEN visit_month IS DISTINCT FROM CAST(date_trunc('month', visit_date) AS DATE) THEN 'month_mismatch'
+    END AS reason
+    FROM visits) c
+WHERE reason IS NOT NULL"""
+
+USER_DAYS_VALIDATION_SQL = """
+SELECT user_id, visit_month, rows, reason FROM (
+    SELECT user_id, visit_month, count(*) AS rows, CASE
+        WHEN count(*) > 1 THEN 'repeated'
+        WHEN count(*) FILTER (WHERE days_data IS NULL) > 0 THEN 'null_days'
+        WHEN count(*) FILTER (WHERE days_data < 0 OR days_data > day(last_day(visit_month))) > 0
+            THEN 'out_of_range'
+        WHEN visit_month <> CAST(date_trunc('month', visit_month) AS DATE) THEN 'not_month_start'
+    END AS reason
+    FROM user_days GROUP BY user_id, visit_month) g
+WHERE reason IS NOT NULL"""
+
+USER_DAYS_VS_VISIT_DAYS_SQL = """
+WITH vd AS (
+    SELECT user_id, CAST(date_trunc('month', visit_date) AS DATE) AS visit_month,
+           count(DISTINCT visit_date) AS visit_days
+    FROM visits WHERE visit_date IS NOT NULL GROUP BY 1, 2
+), dd AS (
+    SELECT user_id, visit_month, max(days_data) AS days_data FROM user_days GROUP BY 1, 2
+)
+SELECT coalesce(vd.user_id, dd.user_id) AS user_id, coalesce(vd.visit_month, dd.visit_month) AS visit_month,
+       dd.days_data, vd.visit_days
+FROM vd FULL OUTER JOIN dd ON vd.user_id = dd.user_id AND vd.visit_month = dd.visit_month
+WHERE vd.visit_days IS NOT NULL AND (dd.days_data IS NULL OR vd.visit_days > dd.days_data)"""
+
+TOP_LIST_CHECK_SQL = """
+WITH counts AS (SELECT brand, count(*) AS visits FROM visits GROUP BY brand),
+     ranked AS (SELECT brand, visits, CAST(rank() OVER (ORDER BY visits DESC) AS BIGINT) AS brand_rank
+                FROM counts)
+SELECT t.brand, t.listed_rows,
+       EXISTS (SELECT 1 FROM brands b WHERE b.brand = t.brand) AS in_brands,
+       coalesce(r.visits, 0) AS visits, r.brand_rank
+FROM (SELECT brand, count(*) AS listed_rows FROM top_list WHERE brand IS NOT NULL GROUP BY brand) t
+LEFT JOIN ranked r ON r.brand = t.brand"""
+
+UNMATCHED_VISIT_BRANDS_SQL = """
+SELECT brand, count(*) AS visits, min(visit_date) AS first_visit, max(visit_date) AS last_visit
+FROM visits v
+WHERE NOT EXISTS (SELECT 1 FROM brands b WHERE b.brand = v.brand)
+GROUP BY brand"""
+
+FILTERED_VISITS_BY_RULE_SQL = """
+SELECT CAST(date_trunc('month', arrival_local) AS DATE) AS visit_month, filtered_rule, count(*) AS visit_count
+FROM filtered_visits
+WHERE arrival_local >= CAST(date_trunc('month', {as_of}) - INTERVAL ({months}) MONTH AS TIMESTAMP)
+  AND arrival_local < CAST(date_trunc('month', {as_of}) AS TIMESTAMP)
+GROUP BY 1, 2
+ORDER BY visit_month NULLS LAST, filtered_rule NULLS LAST"""
+
+MONTH_TOTAL_VS_REGISTERED_SQL = """
+WITH r AS (SELECT count(*) AS n FROM raw_visits
+           WHERE arrival_local >= CAST({month} AS TIMESTAMP)
+             AND arrival_local < CAST({month} + INTERVAL 1 MONTH AS TIMESTAMP)),
+     f AS (SELECT count(*) AS n FROM filtered_visits
+           WHERE arrival_local >= CAST({month} AS TIMESTAMP)
+             AND arrival_local < CAST({month} + INTERVAL 1 MONTH AS TIMESTAMP))
+SELECT CAST(r.n + f.n AS BIGINT) AS total_visits, r.n AS registered_visits FROM r, f"""
+
+MONTHLY_REGISTRATION_RATES_SQL = """
+WITH r AS (SELECT CAST(date_trunc('month', arrival_local) AS DATE) AS visit_month, count(*) AS n
+           FROM raw_visits GROUP BY 1),
+     f AS (SELECT CAST(date_trunc('month', arrival_local) AS DATE) AS visit_month, count(*) AS n
+           FROM filtered_visits GROUP BY 1)
+SELECT coalesce(r.visit_month, f.visit_month) AS visit_month,
+       CAST(coalesce(r.n, 0) + coalesce(f.n, 0) AS BIGINT) AS total_visits,
+       coalesce(r.n, 0) AS registered_visits, coalesce(f.n, 0) AS rejected_visits,
+       CAST(coalesce(r.n, 0) AS DOUBLE) / (coalesce(r.n, 0) + coalesce(f.n, 0)) AS registered_share
+FROM r FULL OUTER JOIN f ON r.visit_month = f.visit_month"""
+
+LATE_REGISTERED_VISITS_REPORT_SQL = """
+SELECT visit_month, count(*) AS deliveries, count(*) FILTER (WHERE late) AS late_deliveries,
+       CAST(count(*) FILTER (WHERE late) AS DOUBLE) / count(*) AS late_share
+FROM (SELECT CAST(date_trunc('month', arrival_local) AS DATE) AS visit_month,
+             timezone('UTC', received_utc) > arrival_local + {lag} AS late
+      FROM (SELECT arrival_local, received_utc FROM raw_visits
+            UNION ALL SELECT arrival_local, received_utc FROM filtered_visits) d) x
+GROUP BY visit_month"""

@@ -271,3 +271,124 @@ def publisher_survey_cost(surveys: DataFrame, survey_apps: DataFrame, publisher_
         F.count_if(F.col("_rate._cost").isNotNull()).alias("surveys_priced"),
         F.sum("_rate._cost").cast("decimal(38,2)").alias("total_cost"),
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over views named after the
+# input tables.  ``{name}`` placeholders take rendered parameter literals.
+
+_CLOSED_SQL = "(completed_timestamp_utc IS NOT NULL OR expiry_date <= {as_of})"
+_VIEWED_ONLY_SQL = ("(viewed_timestamp_utc IS NOT NULL AND completed_timestamp_utc IS NULL"
+                    " AND terminated_timestamp_utc IS NULL)")
+
+
+def _rate_sql(numerator: str, name: str) -> str:
+    return (
+        f"SELECT n AS {name}_surveys, d AS total_surveys, 100.0 * n / nullif(d, 0) AS {name}_surveys_percentage\n"
+        f"FROM (SELECT count(*) FILTER (WHERE {numerator}) AS n, count(*) FILTER (WHERE {_CLOSED_SQL}) AS d\n"
+        "      FROM surveys WHERE survey_month = {month}) c"
+    )
+
+
+SURVEY_COMPLETED_RATE_SQL = _rate_sql("completed_timestamp_utc IS NOT NULL", "completed")
+SURVEY_TERMINATED_RATE_SQL = _rate_sql("terminated_timestamp_utc IS NOT NULL", "terminated")
+SURVEY_VIEWED_ONLY_RATE_SQL = _rate_sql(_VIEWED_ONLY_SQL, "viewed")
+
+SURVEY_FUNNEL_BY_MONTH_SQL = """
+SELECT survey_month, total_surveys, completed, terminated, viewed_only,
+       100.0 * completed / nullif(total_surveys, 0) AS completed_pct,
+       100.0 * terminated / nullif(total_surveys, 0) AS terminated_pct,
+       100.0 * viewed_only / nullif(total_surveys, 0) AS viewed_only_pct
+FROM (SELECT survey_month,
+             count(*) FILTER (WHERE """ + _CLOSED_SQL + """) AS total_surveys,
+             count(*) FILTER (WHERE completed_timestamp_utc IS NOT NULL) AS completed,
+             count(*) FILTER (WHERE terminated_timestamp_utc IS NOT NULL) AS terminated,
+             count(*) FILTER (WHERE """ + _VIEWED_ONLY_SQL + """) AS viewed_only
+      FROM surveys GROUP BY survey_month) c"""
+
+SURVEY_COMPLETION_BY_LOI_SQL = """
+SELECT loi, viewed, completed, terminated,
+       CAST(completed AS DOUBLE) / viewed AS completion_rate,
+       CAST(terminated AS DOUBLE) / viewed AS termination_rate
+FROM (SELECT loi, count(*) AS viewed,
+             count(*) FILTER (WHERE completed_timestamp_utc IS NOT NULL) AS completed,
+             count(*) FILTER (WHERE terminated_timestamp_utc IS NOT NULL) AS terminated
+      FROM surveys WHERE viewed_timestamp_utc IS NOT NULL GROUP BY loi) c"""
+
+GENDER_QUESTION_RESPONSES_SQL = """
+SELECT survey_id, user_id, answer_id FROM responses
+WHERE survey_month = {month} AND question = {question} AND survey_platform = {platform}
+ORDER BY survey_id"""
+
+ANSWER_COUNTS_SQL = """
+SELECT answer_id, count(*) AS count FROM responses
+WHERE survey_month = {month} AND question = {question}
+GROUP BY answer_id"""
+
+_BUCKET_SQL = "CASE WHEN answer_id = {female} THEN 'Female' WHEN answer_id = {male} THEN 'Male' ELSE 'Other' END"
+
+RESPONDENTS_BY_GENDER_BUCKET_SQL = """
+SELECT l.bucket, coalesce(c.respondents, 0) AS respondents
+FROM (VALUES ('Female'), ('Male'), ('Other')) l(bucket)
+LEFT JOIN (SELECT """ + _BUCKET_SQL + """ AS bucket, count(DISTINCT user_id) AS respondents
+           FROM responses WHERE survey_month = {month} AND question = {question}
+           GROUP BY 1) c ON c.bucket = l.bucket"""
+
+RESPONDENTS_BY_PUBLISHER_GENDER_SQL = """
+SELECT a.app_publisher, """ + _BUCKET_SQL.replace("answer_id", "r.answer_id") + """ AS bucket,
+       count(DISTINCT r.user_id) AS respondents
+FROM responses r
+LEFT JOIN surveys s ON s.survey_id = r.survey_id
+LEFT JOIN survey_apps a ON a.app_id = s.app_id
+WHERE r.survey_month = {month} AND r.question = {question}
+GROUP BY 1, 2"""
+
+SURVEY_APP_LIST_SQL = "SELECT app_id, app_name, platform, app_publisher, added_on FROM survey_apps"
+
+_RUNNING_RATES_SQL = "count_terminate_as_complete = FALSE AND survey_date_til >= {as_of}"
+
+PUBLISHER_COSTS_AT_LOI_SQL = """
+SELECT app_publisher, CAST(sum(complete_cost * {loi}) AS DECIMAL(38,2)) AS total_complete_cost,
+       CAST(sum(terminate_cost * {loi}) AS DECIMAL(38,2)) AS total_terminate_cost
+FROM publisher_costs
+WHERE """ + _RUNNING_RATES_SQL + """ AND loi_min = {loi} AND loi_max = {loi}
+GROUP BY app_publisher"""
+
+PUBLISHER_COSTS_IN_BAND_SQL = """
+SELECT app_publisher, CAST(sum(complete_cost * {loi}) AS DECIMAL(38,2)) AS total_complete_cost,
+       CAST(sum(terminate_cost * {loi}) AS DECIMAL(38,2)) AS total_terminate_cost
+FROM publisher_costs
+WHERE """ + _RUNNING_RATES_SQL + """ AND loi_min <= {loi} AND {loi} <= loi_max
+GROUP BY app_publisher"""
+
+COSTLIEST_PUBLISHER_SQL = """
+SELECT app_publisher, total_complete_cost FROM (""" + PUBLISHER_COSTS_AT_LOI_SQL + """) t
+ORDER BY total_complete_cost DESC NULLS LAST, app_publisher LIMIT 1"""
+
+COSTLIEST_PUBLISHER_IN_BAND_SQL = """
+SELECT app_publisher, total_complete_cost FROM (""" + PUBLISHER_COSTS_IN_BAND_SQL + """) t
+ORDER BY total_complete_cost DESC NULLS LAST, app_publisher LIMIT 1"""
+
+PUBLISHER_SURVEY_COST_SQL = """
+WITH s AS (
+    SELECT s.survey_id, s.survey_month, s.loi, a.app_publisher,
+           CAST(timezone('UTC', s.offered_timestamp_utc) AS DATE) AS offered_on,
+           s.completed_timestamp_utc IS NOT NULL AS is_completed
+    FROM surveys s LEFT JOIN survey_apps a ON a.app_id = s.app_id
+    WHERE s.completed_timestamp_utc IS NOT NULL OR s.terminated_timestamp_utc IS NOT NULL
+), c AS (
+    SELECT s.survey_id, s.app_publisher, s.survey_month,
+           CASE WHEN s.is_completed OR p.count_terminate_as_complete THEN p.complete_cost * s.loi
+                ELSE p.terminate_cost * s.loi END AS cost,
+           row_number() OVER (PARTITION BY s.survey_id
+                              ORDER BY p.survey_date_til, p.loi_max - p.loi_min, p.loi_min,
+                                       p.complete_cost NULLS FIRST, p.terminate_cost NULLS FIRST,
+                                       p.count_terminate_as_complete NULLS FIRST) AS pick,
+           p.app_publisher IS NOT NULL AS has_rate
+    FROM s LEFT JOIN publisher_costs p
+      ON p.app_publisher = s.app_publisher AND p.loi_min <= s.loi AND s.loi <= p.loi_max
+     AND p.survey_date_til >= s.offered_on
+)
+SELECT app_publisher, survey_month, count(*) FILTER (WHERE has_rate AND cost IS NOT NULL) AS surveys_priced,
+       CAST(sum(cost) AS DECIMAL(38,2)) AS total_cost
+FROM c WHERE pick = 1
+GROUP BY app_publisher, survey_month"""

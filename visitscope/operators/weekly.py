@@ -108,3 +108,35 @@ def reflag_in_two_steps(table: DataFrame, top_list: DataFrame, flag: str = "top_
 def reflag_by_join(table: DataFrame, top_list: DataFrame, flag: str = "top_brands") -> DataFrame:
     """Reset every flag to 0, then set brands matched by a join with the list to 1."""
     return set_flag_from_join(reset_flag(table, flag), top_list, flag)
+
+
+# Reference SQL (DuckDB) for the tables above, over views named after the
+# input tables.  ``{name}`` placeholders take rendered parameter literals.
+
+BRAND_WEEKLY_TOP_FLAG_TABLE_SQL = """
+WITH ranked AS (
+    SELECT brand, rank() OVER (ORDER BY count(*) DESC) AS r FROM visits GROUP BY brand
+)
+SELECT w.brand, w.visit_week, w.visits_per_week,
+       CAST(CASE WHEN r.r IS NULL THEN NULL WHEN r.r <= {top_n} THEN 1 ELSE 0 END AS INTEGER) AS top_brand
+FROM (SELECT brand, visit_week, count(*) AS visits_per_week FROM visits GROUP BY brand, visit_week) w
+LEFT JOIN ranked r ON w.brand = r.brand"""
+
+BRAND_WEEKLY_RANKED_FLAG_TABLE_SQL = """
+SELECT brand, visit_week, count(*) AS weekly_visits,
+       CAST(CASE WHEN brand IN (SELECT brand FROM brands
+                                WHERE foot_traffic_industry_rank IS NOT NULL
+                                   OR transaction_industry_rank IS NOT NULL)
+                 THEN 1 ELSE 0 END AS INTEGER) AS top_brands
+FROM visits GROUP BY brand, visit_week"""
+
+TOP_LIST_REFLAG_SQL = """
+SELECT brand, visit_week, weekly_visits,
+       CAST(CASE WHEN brand IN (SELECT brand FROM top_list WHERE brand IS NOT NULL) THEN 1 ELSE 0 END
+            AS INTEGER) AS top_brands
+FROM (""" + BRAND_WEEKLY_RANKED_FLAG_TABLE_SQL + """) t"""
+
+USER_MONTHLY_DAYS_TABLE_SQL = """
+SELECT user_id, CAST(date_trunc('month', visit_date) AS DATE) AS visit_month, count(*) AS monthly_visits
+FROM (SELECT DISTINCT user_id, visit_date FROM visits) d
+GROUP BY 1, 2"""
