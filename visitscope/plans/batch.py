@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitscope.operators import cohorts, quality, surveys, traffic
+from visitscope.operators import cohorts, models, quality, surveys, traffic
 from visitscope.sources.tables import Tables
 
 _JAN_2018 = dt.date(2018, 1, 1)
@@ -301,3 +301,13 @@ def costliest_publisher_in_band(spark: SparkSession, folder: str, loi=6, as_of=N
 def publisher_survey_cost(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return surveys.publisher_survey_cost(t.surveys, t.survey_apps, t.publisher_costs)
+
+
+def survey_completion_model(spark: SparkSession, folder: str, test_month=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return models.survey_completion_model(t.surveys, t.survey_apps, test_month)
+
+
+def visit_rejection_model(spark: SparkSession, folder: str, test_month=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return models.visit_rejection_model(t.raw_visits, t.filtered_visits, test_month)
