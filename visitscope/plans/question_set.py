@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import inspect
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,22 +55,30 @@ class QuestionSet:
     def __init__(self, spark: SparkSession, out: str):
         self.spark = spark
         self.out = out.rstrip("/")
+        self.completed = self._read_completed()
 
-    def done_rows(self, name: str) -> int | None:
+    def _read_completed(self) -> dict[str, int]:
+        """Row counts of the results already written completely, read in one pass over the records."""
         try:
-            return self.spark.read.parquet(f"{self.out}/{name}/_rows").collect()[0]["rows"]
+            records = self.spark.read.schema("query string, rows bigint").parquet(f"{self.out}/*/_rows")
+            return {r["query"]: r["rows"] for r in records.collect()}
         except AnalysisException:
-            return None
+            return {}
+
+    def done_rows(self, name: str) -> int | None:
+        return self.completed.get(name)
 
-    def write(self, name: str, df: DataFrame) -> int:
+    def write(self, name: str, build: Callable[[], DataFrame]) -> int:
+        """Write the result of ``build()`` unless a complete result exists; ``build`` runs only if needed."""
         known = self.done_rows(name)
         if known is not None:
             return known
-        df.write.mode("overwrite").parquet(f"{self.out}/{name}/result")
+        build().write.mode("overwrite").parquet(f"{self.out}/{name}/result")
         rows = self.spark.read.parquet(f"{self.out}/{name}/result").count()
         self.spark.createDataFrame([(name, rows)], "query string, rows bigint").coalesce(1).write.mode(
             "overwrite"
         ).parquet(f"{self.out}/{name}/_rows")
+        self.completed[name] = rows
         return rows
 
 
@@ -89,35 +98,35 @@ def run_question_set(spark: SparkSession, folder: str, out: str, as_of=None) ->
     weekly_top = "brand_weekly_top_flag_table"
     if qs.done_rows(weekly_top) is None:
         store_table(weekly.brand_weekly_top_flag(tables.visits), stored.TOP_FLAG_TABLE)
-        qs.write(f"{weekly_top}_preview", preview(spark, stored.TOP_FLAG_TABLE))
-        qs.write(weekly_top, spark.table(stored.TOP_FLAG_TABLE))
+        qs.write(f"{weekly_top}_preview", lambda: preview(spark, stored.TOP_FLAG_TABLE))
+        qs.write(weekly_top, lambda: spark.table(stored.TOP_FLAG_TABLE))
     names.append(weekly_top)
 
     monthly_days = "user_monthly_days_table"
     if qs.done_rows(monthly_days) is None:
         store_table(cohorts.user_monthly_days(tables.visits), stored.MONTHLY_DAYS_TABLE)
-        qs.write(f"{monthly_days}_preview", preview(spark, stored.MONTHLY_DAYS_TABLE))
-        qs.write(monthly_days, spark.table(stored.MONTHLY_DAYS_TABLE))
+        qs.write(f"{monthly_days}_preview", lambda: preview(spark, stored.MONTHLY_DAYS_TABLE))
+        qs.write(monthly_days, lambda: spark.table(stored.MONTHLY_DAYS_TABLE))
     names.append(monthly_days)
 
     for name in REPORTS:
         if name == "active_user_sdk_months":
             continue
-        qs.write(name, _call(getattr(batch, name), spark, folder, as_of))
+        qs.write(name, lambda job=getattr(batch, name): _call(job, spark, folder, as_of))
         names.append(name)
     if qs.done_rows("active_user_sdk_months") is None:
         days = spark.read.parquet(f"{qs.out}/{monthly_days}/result")
         qs.write("active_user_sdk_months",
-                 cohorts.active_user_sdk_months(tables.visits, as_of=as_of, monthly_days=days))
+                 lambda: cohorts.active_user_sdk_months(tables.visits, as_of=as_of, monthly_days=days))
     names.append("active_user_sdk_months")
 
     ranked = "brand_weekly_ranked_flag_table"
     if qs.done_rows("top_list_reflag") is None:
         store_table(weekly.brand_weekly_ranked_flag(tables.visits, tables.brands), stored.RANKED_FLAG_TABLE)
-        qs.write(f"{ranked}_preview", preview(spark, stored.RANKED_FLAG_TABLE))
-        qs.write(ranked, spark.table(stored.RANKED_FLAG_TABLE))
-        flags = weekly.reflag_members(spark.read.parquet(f"{qs.out}/{ranked}/result"), tables.top_list)
-        qs.write("top_list_reflag", flags)
+        qs.write(f"{ranked}_preview", lambda: preview(spark, stored.RANKED_FLAG_TABLE))
+        qs.write(ranked, lambda: spark.table(stored.RANKED_FLAG_TABLE))
+        qs.write("top_list_reflag", lambda: weekly.reflag_members(
+            spark.read.parquet(f"{qs.out}/{ranked}/result"), tables.top_list))
     names += [ranked, "top_list_reflag"]
 
     counts = [(n, qs.done_rows(n)) for n in names]
