@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitscope.functions.answers import ratio
-from visitscope.functions.clock import is_late
+from visitscope.functions.clock import is_late, utc_micros, wall_clock_micros
 from visitscope.functions.periods import full_months, in_range_ntz, month_of, month_range, week_of
 from visitscope.functions.ranking import rank_desc
 from visitscope.operators.traffic import BRAND_ATTRIBUTES, brand_totals
@@ -215,6 +215,28 @@ def late_registered_visits_report(raw_visits: DataFrame, filtered_visits: DataFr
     )
 
 
+
+def late_delivery_lag_quantiles(raw_visits: DataFrame, filtered_visits: DataFrame,
+                                accuracy: int = 10_000) -> DataFrame:
+    """Per arrival month, approximate median, 90th and 99th percentile of delivery lag in hours.
+
+    Lag is the receive instant read as a UTC wall clock minus the
+    wall-clock arrival, over registered and rejected deliveries.  It shows
+    how long the streaming jobs must wait before a day's counts are final.
+    Quantile summaries merge across tasks with rank error at most
+    1/accuracy of the month's deliveries.
+    """
+    lag_hours = (utc_micros("received_utc") - wall_clock_micros("arrival_local")) / 3_600_000_000
+    rows = _deliveries(raw_visits, filtered_visits, "received_utc").select(
+        month_of("arrival_local").alias("visit_month"), lag_hours.alias("_lag")
+    )
+    q = F.percentile_approx("_lag", [0.5, 0.9, 0.99], accuracy)
+    return rows.groupBy("visit_month").agg(F.count(F.lit(1)).alias("deliveries"), q.alias("_q")).select(
+        "visit_month", "deliveries",
+        F.col("_q")[0].alias("p50_lag_hours"), F.col("_q")[1].alias("p90_lag_hours"),
+        F.col("_q")[2].alias("p99_lag_hours"),
+    )
+
 # Reference SQL (DuckDB) for the reports above, over views named after the
 # input tables.  ``{name}`` placeholders take rendered parameter literals.
 

@@ -273,6 +273,26 @@ def publisher_survey_cost(surveys: DataFrame, survey_apps: DataFrame, publisher_
     )
 
 
+
+def survey_response_completeness(responses: DataFrame, surveys: DataFrame) -> DataFrame:
+    """Per survey with responses: rows, distinct questions, questions with an answer, and whether it completed.
+
+    Finds surveys abandoned midway (answered < questions) and completed
+    surveys with missing answers.  ``completed`` is NULL when the survey is
+    not in the survey table.  Both sides are reduced to one row per survey
+    before the join.
+    """
+    per_survey = responses.groupBy("survey_id").agg(
+        F.min("survey_month").alias("survey_month"),
+        F.count(F.lit(1)).alias("response_rows"),
+        F.count_distinct("question").alias("questions"),
+        F.count_distinct(F.when(F.col("answer_id").isNotNull(), F.col("question"))).alias("answered_questions"),
+    )
+    finished = surveys.groupBy("survey_id").agg(F.max(completed()).alias("completed"))
+    return per_survey.join(finished, "survey_id", "left").select(
+        "survey_id", "survey_month", "response_rows", "questions", "answered_questions", "completed"
+    )
+
 # Reference SQL (DuckDB) for the reports above, over views named after the
 # input tables.  ``{name}`` placeholders take rendered parameter literals.
 
@@ -392,3 +412,13 @@ SELECT app_publisher, survey_month, count(*) FILTER (WHERE has_rate AND cost IS
        CAST(sum(cost) AS DECIMAL(38,2)) AS total_cost
 FROM c WHERE pick = 1
 GROUP BY app_publisher, survey_month"""
+
+
+SURVEY_RESPONSE_COMPLETENESS_SQL = """
+SELECT r.survey_id, r.survey_month, r.response_rows, r.questions, r.answered_questions, s.completed
+FROM (SELECT survey_id, min(survey_month) AS survey_month, count(*) AS response_rows,
+             count(DISTINCT question) AS questions,
+             count(DISTINCT CASE WHEN answer_id IS NOT NULL THEN question END) AS answered_questions
+      FROM responses GROUP BY survey_id) r
+LEFT JOIN (SELECT survey_id, bool_or(completed_timestamp_utc IS NOT NULL) AS completed
+           FROM surveys GROUP BY survey_id) s ON s.survey_id = r.survey_id"""

@@ -311,3 +311,21 @@ def survey_completion_model(spark: SparkSession, folder: str, test_month=None) -
 def visit_rejection_model(spark: SparkSession, folder: str, test_month=None) -> DataFrame:
     t = Tables(spark, folder)
     return models.visit_rejection_model(t.raw_visits, t.filtered_visits, test_month)
+
+
+def app_monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.app_monthly_active_users(Tables(spark, folder).visits)
+
+
+def brand_weekly_share_trend(spark: SparkSession, folder: str, year=2019) -> DataFrame:
+    return traffic.brand_weekly_share_trend(Tables(spark, folder).visits, year)
+
+
+def late_delivery_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.late_delivery_lag_quantiles(t.raw_visits, t.filtered_visits)
+
+
+def survey_response_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return surveys.survey_response_completeness(t.responses, t.surveys)

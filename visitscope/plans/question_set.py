@@ -45,7 +45,8 @@ REPORTS = [
     "gender_question_responses", "answer_counts", "respondents_by_gender_bucket",
     "respondents_by_publisher_gender", "survey_app_list", "publisher_costs_at_loi", "publisher_costs_in_band",
     "costliest_publisher", "costliest_publisher_in_band", "publisher_survey_cost",
-    "survey_completion_model", "visit_rejection_model",
+    "survey_completion_model", "visit_rejection_model", "app_monthly_active_users", "brand_weekly_share_trend",
+    "late_delivery_lag_quantiles", "survey_response_completeness",
 ]
 
 
