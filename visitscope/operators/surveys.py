@@ -154,14 +154,21 @@ def respondents_by_gender_bucket(responses: DataFrame, month=dt.date(2019, 11, 1
 def respondents_by_publisher_gender(responses: DataFrame, surveys: DataFrame, survey_apps: DataFrame,
                                     month=dt.date(2019, 11, 1), question: str = "What is your gender?",
                                     female: str = "Female", male: str = "Male") -> DataFrame:
-    """Distinct respondents per survey-app publisher (NULL when unlinked) and answer bucket."""
-    answers = question_answers(responses, month, question).select("survey_id", "user_id", "answer_id")
+    """Distinct respondents per survey-app publisher (NULL when unlinked) and answer bucket.
+
+    Answers are reduced to distinct (survey, user, bucket) before the join
+    with the survey table, so repeated answers never cross the shuffle.
+    """
+    answers = (
+        question_answers(responses, month, question)
+        .select("survey_id", "user_id", gender_bucket("answer_id", female, male).alias("bucket"))
+        .distinct()
+    )
     publishers = surveys.select("survey_id", "app_id").join(
         survey_apps.select("app_id", "app_publisher"), "app_id", "inner"
     ).select("survey_id", "app_publisher")
     return (
         answers.join(publishers, "survey_id", "left")
-        .select("app_publisher", gender_bucket("answer_id", female, male).alias("bucket"), "user_id")
         .groupBy("app_publisher", "bucket")
         .agg(F.count_distinct("user_id").alias("respondents"))
     )

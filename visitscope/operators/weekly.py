@@ -140,3 +140,19 @@ USER_MONTHLY_DAYS_TABLE_SQL = """
 SELECT user_id, CAST(date_trunc('month', visit_date) AS DATE) AS visit_month, count(*) AS monthly_visits
 FROM (SELECT DISTINCT user_id, visit_date FROM visits) d
 GROUP BY 1, 2"""
+
+
+
+def preview_sql(table_sql: str, columns: list[str], n: int = 10) -> str:
+    """The first ``n`` rows of a table's SQL in a total order of its columns (NULLs first)."""
+    order = ", ".join(f"{c} NULLS FIRST" for c in columns)
+    return f"SELECT * FROM ({table_sql}) t ORDER BY {order} LIMIT {n}"
+
+
+BRAND_WEEKLY_TOP_FLAG_PREVIEW_SQL = preview_sql(
+    BRAND_WEEKLY_TOP_FLAG_TABLE_SQL, ["brand", "visit_week", "visits_per_week", "top_brand"]
+)
+BRAND_WEEKLY_RANKED_FLAG_PREVIEW_SQL = preview_sql(
+    BRAND_WEEKLY_RANKED_FLAG_TABLE_SQL, ["brand", "visit_week", "weekly_visits", "top_brands"]
+)
+USER_MONTHLY_DAYS_PREVIEW_SQL = preview_sql(USER_MONTHLY_DAYS_TABLE_SQL, ["user_id", "visit_month", "monthly_visits"])

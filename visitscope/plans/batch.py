@@ -96,6 +96,11 @@ def market_brand_visits(spark: SparkSession, folder: str, market="LSR") -> DataF
     return traffic.market_brand_visits(t.visits, t.brands, market)
 
 
+def market_brand_visits_exists(spark: SparkSession, folder: str, market="LSR") -> DataFrame:
+    t = Tables(spark, folder)
+    return traffic.market_brand_visits_exists(t.visits, t.brands, market)
+
+
 def brand_monthly_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.brand_monthly_distinct_users(Tables(spark, folder).visits)
 

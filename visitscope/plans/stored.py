@@ -91,3 +91,28 @@ def top_list_reflag(spark: SparkSession, folder: str, form: str = "membership")
     built = build_brand_weekly_ranked_flag_table(spark, folder)
     built.preview.collect()
     return reflag_stored_table(spark, folder, form)
+
+
+def top_list_reflag_reset_then_in(spark: SparkSession, folder: str) -> DataFrame:
+    """``top_list_reflag`` written as two updates: reset every flag, then set listed brands."""
+    return top_list_reflag(spark, folder, form="reset_then_in")
+
+
+def top_list_reflag_reset_then_join(spark: SparkSession, folder: str) -> DataFrame:
+    """``top_list_reflag`` written as two updates: reset every flag, then set brands matched by a join."""
+    return top_list_reflag(spark, folder, form="reset_then_join")
+
+
+def brand_weekly_top_flag_table_preview(spark: SparkSession, folder: str, top_n: int = 100) -> DataFrame:
+    """Ten rows of the stored top-flag weekly brand table."""
+    return build_brand_weekly_top_flag_table(spark, folder, top_n).preview
+
+
+def brand_weekly_ranked_flag_table_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten rows of the stored ranked-flag weekly brand table, as taken before any flag update."""
+    return build_brand_weekly_ranked_flag_table(spark, folder).preview
+
+
+def user_monthly_days_table_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten rows of the stored monthly visit-days table."""
+    return build_user_monthly_days_table(spark, folder).preview
