@@ -6,11 +6,15 @@ from pyspark.sql import SparkSession
 
 # Settings the reports rely on: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions;
-# timestamps are rendered in UTC.
+# shuffle partitions are coalesced towards the advisory size, so a large
+# ``spark.sql.shuffle.partitions`` on a big cluster costs little on small
+# inputs; timestamps are rendered in UTC.
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
