@@ -15,6 +15,7 @@ import datetime as dt
 import hashlib
 import inspect
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -89,8 +90,13 @@ def _call(job, spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return job(spark, folder)
 
 
-def run_question_set(spark: SparkSession, folder: str, out: str, as_of=None) -> DataFrame:
-    """Run every question; returns (query, rows) read from the written results."""
+def run_question_set(spark: SparkSession, folder: str, out: str, as_of=None, parallelism: int = 4) -> DataFrame:
+    """Run every question; returns (query, rows) read from the written results.
+
+    The independent reports are submitted from ``parallelism`` threads, so
+    several Spark jobs share the cluster at once; stored tables are built
+    before them and the flag update runs after its preview.
+    """
     as_of = resolve_as_of(as_of)
     qs = QuestionSet(spark, out)
     tables = Tables(spark, folder)
@@ -110,11 +116,14 @@ def run_question_set(spark: SparkSession, folder: str, out: str, as_of=None) ->
         qs.write(monthly_days, lambda: spark.table(stored.MONTHLY_DAYS_TABLE))
     names.append(monthly_days)
 
-    for name in REPORTS:
-        if name == "active_user_sdk_months":
-            continue
-        qs.write(name, lambda job=getattr(batch, name): _call(job, spark, folder, as_of))
-        names.append(name)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        pending = [
+            pool.submit(qs.write, name, lambda job=getattr(batch, name): _call(job, spark, folder, as_of))
+            for name in REPORTS
+        ]
+        for future in pending:
+            future.result()
+    names += REPORTS
     if qs.done_rows("active_user_sdk_months") is None:
         days = spark.read.parquet(f"{qs.out}/{monthly_days}/result")
         qs.write("active_user_sdk_months",
@@ -134,14 +143,16 @@ def run_question_set(spark: SparkSession, folder: str, out: str, as_of=None) ->
     return spark.createDataFrame(counts, "query string, rows bigint")
 
 
-def question_set_run(spark: SparkSession, folder: str, as_of=None, out: str | None = None) -> DataFrame:
+def question_set_run(spark: SparkSession, folder: str, as_of=None, out: str | None = None,
+                     parallelism: int = 4) -> DataFrame:
     """Run every question for ``folder`` into a results folder named after the folder and as_of.
 
     A second call with the same folder and as_of resumes the same run.
     """
     as_of = resolve_as_of(as_of)
     digest = hashlib.sha1(f"{folder.rstrip('/')}|{as_of.isoformat()}".encode()).hexdigest()[:12]
-    return run_question_set(spark, folder, work_folder(spark, "question_set", digest, folder=out), as_of)
+    return run_question_set(spark, folder, work_folder(spark, "question_set", digest, folder=out), as_of,
+                            parallelism)
 
 
 __all__ = ["REPORTS", "QuestionSet", "question_set_run", "run_question_set"]
