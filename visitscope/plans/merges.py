@@ -108,7 +108,13 @@ class PeriodTable:
             new_rows = combine(self.stored_rows(periods), batch).select(*self.schema.fieldNames())
             new_rows.write.mode("overwrite").parquet(f"{staging}/rows")
             _mark(self.spark, f"{staging}/complete", batch_id)
-        staged = self.spark.read.schema(self.schema).parquet(f"{staging}/rows")
+        self.replace_from(f"{staging}/rows")
+        _mark(self.spark, f"{self.folder}/{LEDGER}/{_batch_folder(batch_id)}", batch_id)
+        return True
+
+    def replace_from(self, staged_path: str) -> None:
+        """Replace the periods present in a staged result; other periods stay as they are."""
+        staged = self.spark.read.schema(self.schema).parquet(staged_path)
         (
             staged.hint("rebalance", self.period)
             .write.mode("overwrite")
@@ -116,8 +122,6 @@ class PeriodTable:
             .partitionBy(self.period)
             .parquet(self.data_path)
         )
-        _mark(self.spark, f"{self.folder}/{LEDGER}/{_batch_folder(batch_id)}", batch_id)
-        return True
 
     def merge_all(self, batches: Iterable[tuple[str, DataFrame]], combine, touched) -> list[str]:
         """Merge batches in order; returns the ids merged by this call."""
@@ -148,22 +152,29 @@ def merge_user_monthly_days(spark: SparkSession, folder: str, batch_id: str, bat
     The table keeps the distinct (user, visit date) pairs per month beside
     the counts, since a day seen again in a later batch must not count
     twice.  Both are split by month; a late row rewrites only its month.
+    Both new versions are staged under one completion record, then swapped
+    in, then the batch id is recorded, as in ``PeriodTable.merge``.
     """
     pairs = PeriodTable(spark, f"{folder}/pairs", USER_DAY_PAIRS, "visit_month")
     counts = PeriodTable(spark, f"{folder}/counts", USER_MONTHLY_DAYS, "visit_month")
-    if counts.is_merged(batch_id):
+    ledger = f"{folder}/{LEDGER}/{_batch_folder(batch_id)}"
+    if _exists(spark, ledger):
         return False
-    pairs.merge(
-        batch_id, batch,
-        combine=lambda stored, b: stored.unionByName(_day_pairs(b)).distinct(),
-        touched=_day_pairs,
-    )
-    return counts.merge(
-        batch_id, batch,
-        combine=lambda stored, b: pairs.stored_rows(pairs.periods_of(_day_pairs(b)))
-        .groupBy("user_id", "visit_month").agg(F.count(F.lit(1)).alias("monthly_visits")),
-        touched=_day_pairs,
-    )
+    staging = f"{folder}/{STAGING}/{_batch_folder(batch_id)}"
+    if not _exists(spark, f"{staging}/complete"):
+        new_pairs = _day_pairs(batch)
+        merged = pairs.stored_rows(pairs.periods_of(new_pairs)).unionByName(new_pairs).distinct()
+        merged.select(*USER_DAY_PAIRS.fieldNames()).write.mode("overwrite").parquet(f"{staging}/pairs")
+        staged_pairs = spark.read.schema(USER_DAY_PAIRS).parquet(f"{staging}/pairs")
+        staged_counts = staged_pairs.groupBy("user_id", "visit_month").agg(
+            F.count(F.lit(1)).alias("monthly_visits")
+        )
+        staged_counts.select(*USER_MONTHLY_DAYS.fieldNames()).write.mode("overwrite").parquet(f"{staging}/counts")
+        _mark(spark, f"{staging}/complete", batch_id)
+    pairs.replace_from(f"{staging}/pairs")
+    counts.replace_from(f"{staging}/counts")
+    _mark(spark, ledger, batch_id)
+    return True
 
 
 def user_monthly_days(spark: SparkSession, folder: str) -> DataFrame:
