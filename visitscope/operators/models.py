@@ -165,7 +165,10 @@ VISIT_KEYS = ["dwell_minute", "arrival_hour", "departure_hour"]
 def visit_rejection_model(raw_visits: DataFrame, filtered_visits: DataFrame,
                           test_month: dt.date | str | None = None) -> DataFrame:
     """Score every distinct visit of ``test_month`` (default: the last arrival month) with p_rejected."""
-    examples = visit_examples(raw_visits, filtered_visits)
+    # One row per visit needs a shuffle of both tables; a reliable checkpoint
+    # (in the shared checkpoint folder) keeps the encodings, the fit and the
+    # scoring from repeating it.
+    examples = visit_examples(raw_visits, filtered_visits).checkpoint()
     month = as_date(test_month) if test_month else last_month(examples, "visit_month")
     train = examples.where(F.col("visit_month") < F.lit(month))
     test = examples.where(F.col("visit_month") == F.lit(month))
