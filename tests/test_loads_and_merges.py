@@ -83,3 +83,34 @@ def test_weekly_merge_resumes_after_a_stop_without_double_counting(spark, odd, s
     got = merges.brand_weekly_visits(spark, folder)
     expected = weekly.weekly_brand_visits(visits)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_visit_validation_quarantines_failing_rows(spark, odd, scratch):
+    from tests.compare import assert_same_rows, duck
+    from visitscope.operators import quality
+    from visitscope.plans import batch
+
+    failing = batch.visit_row_validation(spark, odd, quarantine=f"{scratch}/quarantine")
+    assert_same_rows(failing, duck(odd), quality.VISIT_ROW_VALIDATION_SQL)
+    stored = spark.read.parquet(f"{scratch}/quarantine")
+    assert stored.count() == failing.count() > 0
+    passing = batch.passing_visits(spark, odd)
+    total = spark.read.parquet(f"{odd}/visits.parquet").count()
+    assert passing.count() + failing.count() == total
+    assert passing.columns == spark.read.parquet(f"{odd}/visits.parquet").columns
+
+
+def test_duplicate_brands_warn_or_fail(spark, odd):
+    import warnings
+
+    from visitscope.operators import quality
+    from visitscope.sources.tables import Tables
+
+    brands = Tables(spark, odd).brands
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        repeated = quality.assert_unique_brands(brands, "warn")
+    assert repeated > 0 and caught
+    with pytest.raises(quality.DuplicateKeyError):
+        quality.assert_unique_brands(brands, "fail")
+    assert quality.assert_unique_brands(brands.dropDuplicates(["brand"]), "fail") == 0

@@ -7,12 +7,19 @@ value named in the report's docstring.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from visitscope.operators import cohorts, models, quality, surveys, traffic
+from visitscope.plans.storage import work_folder
+from visitscope.sources.schemas import VISITS
 from visitscope.sources.tables import Tables
 
+VALIDATED_VISITS = T.StructType(VISITS.fields + [T.StructField("reason", T.StringType(), True)])
+
 _JAN_2018 = dt.date(2018, 1, 1)
 _NOV_2019 = dt.date(2019, 11, 1)
 _MAY_2017 = dt.date(2017, 5, 1)
@@ -197,12 +204,30 @@ def single_device_user_visits(spark: SparkSession, folder: str, model="SM-G925P"
     return cohorts.single_device_user_visits(t.raw_visits, t.devices, model)
 
 
-def brand_table_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.brand_table_key_check(Tables(spark, folder).brands)
+def brand_table_key_check(spark: SparkSession, folder: str, on_duplicate: str = "warn") -> DataFrame:
+    """Brands listed more than once; the run warns (or, with ``on_duplicate="fail"``, stops) when there are any."""
+    brands = Tables(spark, folder).brands
+    quality.assert_unique_brands(brands, on_duplicate)
+    return quality.brand_table_key_check(brands)
+
+
+def visit_row_validation(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Visit rows failing validation, written to a quarantine table and returned from it.
+
+    The quarantine lands in ``quarantine`` or in a folder under the shared
+    checkpoint folder named after the input folder, replaced on each run.
+    Later jobs take the passing rows from ``quality.visit_row_checks``.
+    """
+    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    target = work_folder(spark, "quarantine", "visits", digest, folder=quarantine)
+    quality.visit_row_validation(Tables(spark, folder).visits).write.mode("overwrite").parquet(target)
+    return spark.read.schema(VALIDATED_VISITS).parquet(target)
 
 
-def visit_row_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.visit_row_validation(Tables(spark, folder).visits)
+def passing_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit rows that pass validation, unchanged, for later jobs."""
+    checked = quality.visit_row_checks(Tables(spark, folder).visits)
+    return checked.where(F.col("reason").isNull()).drop("reason")
 
 
 def user_days_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from visitscope.functions.periods import resolve_as_of
-from visitscope.operators import cohorts, weekly
+from visitscope.operators import cohorts, quality, weekly
 from visitscope.plans import batch, stored
 from visitscope.plans.storage import preview, store_table, work_folder
 from visitscope.sources.tables import Tables
@@ -100,6 +100,7 @@ def run_question_set(spark: SparkSession, folder: str, out: str, as_of=None, par
     as_of = resolve_as_of(as_of)
     qs = QuestionSet(spark, out)
     tables = Tables(spark, folder)
+    quality.assert_unique_brands(tables.brands, "warn")
     names = []
 
     weekly_top = "brand_weekly_top_flag_table"
