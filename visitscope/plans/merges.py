@@ -25,7 +25,7 @@ import hashlib
 from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,23 +53,37 @@ def _batch_folder(batch_id: str) -> str:
     return "batch=" + hashlib.sha1(batch_id.encode()).hexdigest()[:16]
 
 
+BUCKET = "_bucket"
+
+
 class PeriodTable:
-    """A table of aggregates split by ``period``, with a ledger of merged batches."""
+    """A table of aggregates split by ``period``, with a ledger of merged batches.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, period: str):
+    Files are partitioned by ``bucket(period)`` (the period itself by
+    default), so a fine period such as a week can be stored in coarser
+    partitions; a merge replaces the buckets its batch touches.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, period: str,
+                 bucket: Callable[[Column], Column] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schema = schema
         self.period = period
+        self.bucket = bucket or (lambda c: c)
 
     @property
     def data_path(self) -> str:
         return f"{self.folder}/{DATA}"
 
-    def read(self) -> DataFrame:
+    def _read_bucketed(self) -> DataFrame:
+        stored = T.StructType(self.schema.fields + [T.StructField(BUCKET, T.DateType(), True)])
         if not _exists(self.spark, f"{self.data_path}"):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.data_path).select(*self.schema.fieldNames())
+            return self.spark.createDataFrame([], stored)
+        return self.spark.read.schema(stored).parquet(self.data_path)
+
+    def read(self) -> DataFrame:
+        return self._read_bucketed().select(*self.schema.fieldNames())
 
     def merged_batches(self) -> DataFrame:
         ledger = f"{self.folder}/{LEDGER}"
@@ -81,15 +95,16 @@ class PeriodTable:
         return _exists(self.spark, f"{self.folder}/{LEDGER}/{_batch_folder(batch_id)}")
 
     def periods_of(self, rows: DataFrame) -> list:
-        """The distinct periods of some rows; bounded by the calendar, so small."""
-        return [r[0] for r in rows.select(self.period).distinct().collect()]
+        """The distinct buckets some rows fall in; bounded by the calendar, so small."""
+        return [r[0] for r in rows.select(self.bucket(F.col(self.period)).alias(BUCKET)).distinct().collect()]
 
-    def stored_rows(self, periods: list) -> DataFrame:
-        known = [p for p in periods if p is not None]
-        test = F.col(self.period).isin(known) if known else F.lit(False)
-        if None in periods:
-            test = test | F.col(self.period).isNull()
-        return self.read().where(test)
+    def stored_rows(self, buckets: list) -> DataFrame:
+        """All stored rows of the given buckets (partition-pruned)."""
+        known = [b for b in buckets if b is not None]
+        test = F.col(BUCKET).isin(known) if known else F.lit(False)
+        if None in buckets:
+            test = test | F.col(BUCKET).isNull()
+        return self._read_bucketed().where(test).select(*self.schema.fieldNames())
 
     def merge(self, batch_id: str, batch: DataFrame,
               combine: Callable[[DataFrame, DataFrame], DataFrame],
@@ -114,12 +129,14 @@ class PeriodTable:
 
     def replace_from(self, staged_path: str) -> None:
         """Replace the periods present in a staged result; other periods stay as they are."""
-        staged = self.spark.read.schema(self.schema).parquet(staged_path)
+        staged = self.spark.read.schema(self.schema).parquet(staged_path).withColumn(
+            BUCKET, self.bucket(F.col(self.period))
+        )
         (
-            staged.hint("rebalance", self.period)
+            staged.hint("rebalance", BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.period)
+            .partitionBy(BUCKET)
             .parquet(self.data_path)
         )
 
@@ -182,6 +199,11 @@ def user_monthly_days(spark: SparkSession, folder: str) -> DataFrame:
     return PeriodTable(spark, f"{folder}/counts", USER_MONTHLY_DAYS, "visit_month").read()
 
 
+def _month_of_week(week: Column) -> Column:
+    """Weekly rows are stored in monthly partitions: four or five weeks per folder."""
+    return F.trunc(week, "month")
+
+
 def _weekly_counts(batch: DataFrame) -> DataFrame:
     return batch.groupBy("brand", "visit_week").agg(F.count(F.lit(1)).alias("visits_per_week"))
 
@@ -191,7 +213,7 @@ def merge_brand_weekly_visits(spark: SparkSession, folder: str, batch_id: str, b
 
     Counts add up, so a batch id merged before is ignored.
     """
-    table = PeriodTable(spark, folder, BRAND_WEEKLY_VISITS, "visit_week")
+    table = PeriodTable(spark, folder, BRAND_WEEKLY_VISITS, "visit_week", bucket=_month_of_week)
     return table.merge(
         batch_id, batch,
         combine=lambda stored, b: stored.unionByName(_weekly_counts(b))
@@ -202,7 +224,7 @@ def merge_brand_weekly_visits(spark: SparkSession, folder: str, batch_id: str, b
 
 def brand_weekly_visits(spark: SparkSession, folder: str) -> DataFrame:
     """The current weekly visits per brand kept under ``folder``."""
-    return PeriodTable(spark, folder, BRAND_WEEKLY_VISITS, "visit_week").read()
+    return PeriodTable(spark, folder, BRAND_WEEKLY_VISITS, "visit_week", bucket=_month_of_week).read()
 
 
 def landed_batches(spark: SparkSession, landing: str, schema: T.StructType) -> list[tuple[str, DataFrame]]:

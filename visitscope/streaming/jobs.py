@@ -173,7 +173,7 @@ def daily_brand_visits_stream(spark: SparkSession, folder: str, state: str | Non
 def user_monthly_days_stream(spark: SparkSession, folder: str, state: str | None = None,
                              files_per_batch: int | None = None) -> DataFrame:
     """Distinct visit days per user and month, merged in place batch by batch (late rows included)."""
-    base = stream_folder(spark, "user_monthly_days", folder, state)
+    base = stream_folder(spark, "user_monthly_days/v2", folder, state)
     table = f"{base}/table"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
