@@ -1,4 +1,4 @@
-"""Comparing a report's rows with the rows of its reference SQL run in DuckDB."""
+"""Comparing a report's rows with the rows of its equivalent SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Rendering parameter values into the reference SQL kept beside the reports.
+"""Rendering parameter values into the equivalent SQL kept beside the reports.
 
 Each report that can be stated in SQL keeps a DuckDB query as a module
 constant, with ``{name}`` placeholders for its parameters.  Values are

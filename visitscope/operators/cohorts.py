@@ -276,7 +276,7 @@ def single_device_user_visits(raw_visits: DataFrame, devices: DataFrame, model:
     return keep_matching(raw_visits, F.broadcast(lowest), "user_id")
 
 
-# Reference SQL (DuckDB) for the reports above, over views named after the
+# Equivalent SQL (DuckDB) for the reports above, over views named after the
 # input tables.  ``{name}`` placeholders take rendered parameter literals.
 
 _USER_DAYS_WINDOW_SQL = """visit_month >= CAST(date_trunc('month', {as_of}) - INTERVAL ({months}) MONTH AS DATE)

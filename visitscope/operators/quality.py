@@ -237,7 +237,7 @@ def late_delivery_lag_quantiles(raw_visits: DataFrame, filtered_visits: DataFram
         F.col("_q")[2].alias("p99_lag_hours"),
     )
 
-# Reference SQL (DuckDB) for the reports above, over views named after the
+# Equivalent SQL (DuckDB) for the reports above, over views named after the
 # input tables.  ``{name}`` placeholders take rendered parameter literals.
 
 BRAND_TABLE_KEY_CHECK_SQL = """

@@ -300,7 +300,7 @@ def survey_response_completeness(responses: DataFrame, surveys: DataFrame) -> Da
         "survey_id", "survey_month", "response_rows", "questions", "answered_questions", "completed"
     )
 
-# Reference SQL (DuckDB) for the reports above, over views named after the
+# Equivalent SQL (DuckDB) for the reports above, over views named after the
 # input tables.  ``{name}`` placeholders take rendered parameter literals.
 
 _CLOSED_SQL = "(completed_timestamp_utc IS NOT NULL OR expiry_date <= {as_of})"

@@ -110,7 +110,7 @@ def reflag_by_join(table: DataFrame, top_list: DataFrame, flag: str = "top_brand
     return set_flag_from_join(reset_flag(table, flag), top_list, flag)
 
 
-# Reference SQL (DuckDB) for the tables above, over views named after the
+# Equivalent SQL (DuckDB) for the tables above, over views named after the
 # input tables.  ``{name}`` placeholders take rendered parameter literals.
 
 BRAND_WEEKLY_TOP_FLAG_TABLE_SQL = """

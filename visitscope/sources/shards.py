@@ -100,7 +100,7 @@ def survey_monthly_shard_load(spark: SparkSession, folder: str, target: str) ->
     return parts[0].unionByName(parts[1])
 
 
-# Reference SQL (DuckDB) for the rows each load writes, over views named after the input tables.
+# Equivalent SQL (DuckDB) for the rows each load writes, over views named after the input tables.
 VISIT_SHARD_ROWS_SQL = """
 SELECT 'registered' AS source, CAST(date_trunc('month', arrival_local) AS DATE) AS visit_month, count(*) AS rows
 FROM raw_visits WHERE visit_id IS NOT NULL AND user_id IS NOT NULL AND arrival_local IS NOT NULL GROUP BY 2

@@ -260,7 +260,7 @@ def streaming_gender_respondents(spark: SparkSession, folder: str) -> DataFrame:
     return gender_respondents_stream(spark, folder)
 
 
-# Reference SQL (DuckDB) for the final results of the streams over the whole
+# Equivalent SQL (DuckDB) for the final results of the streams over the whole
 # input, over views named after the input tables.
 
 _LATE_SQL = "timezone('UTC', received_utc) > arrival_local + {lag}"
