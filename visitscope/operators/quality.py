@@ -333,3 +333,9 @@ FROM (SELECT CAST(date_trunc('month', arrival_local) AS DATE) AS visit_month,
       FROM (SELECT arrival_local, received_utc FROM raw_visits
             UNION ALL SELECT arrival_local, received_utc FROM filtered_visits) d) x
 GROUP BY visit_month"""
+
+PASSING_VISITS_SQL = """
+SELECT user_id, brand, visit_date, visit_week, visit_month, platform, app_id, sdk_version FROM visits
+WHERE visit_date IS NOT NULL
+  AND visit_week IS NOT DISTINCT FROM CAST(date_trunc('week', visit_date) AS DATE)
+  AND visit_month IS NOT DISTINCT FROM CAST(date_trunc('month', visit_date) AS DATE)"""
