@@ -47,8 +47,13 @@ def _batches(visits, n=3):
     return [(f"b{i}", tagged.where(F.col("_b") == i).drop("_b")) for i in range(n)]
 
 
-def test_user_days_merge_equals_full_table_and_ignores_replay(spark, sf001, scratch):
-    visits = Tables(spark, sf001).visits
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_user_days_merge_equals_full_table_and_ignores_replay(spark, scratch, folder_name):
+    import os
+
+    from tests.conftest import data_root
+
+    visits = Tables(spark, os.path.join(data_root(), folder_name)).visits
     folder = f"{scratch}/days"
     for bid, b in _batches(visits):
         assert merges.merge_user_monthly_days(spark, folder, bid, b)
