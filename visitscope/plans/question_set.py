@@ -47,7 +47,7 @@ REPORTS = [
     "respondents_by_publisher_gender", "survey_app_list", "publisher_costs_at_loi", "publisher_costs_in_band",
     "costliest_publisher", "costliest_publisher_in_band", "publisher_survey_cost",
     "survey_completion_model", "visit_rejection_model", "app_monthly_active_users", "brand_weekly_share_trend",
-    "late_delivery_lag_quantiles", "survey_response_completeness",
+    "late_delivery_lag_quantiles", "survey_response_completeness", "passing_visits",
 ]
 
 
