@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitscope.llm import exact_dedup, packing, token_store, toxicity, url_filter
+from visitscope.llm import exact_dedup, jaccard_join, packing, token_store, toxicity, url_filter
 from visitscope.plans.storage import work_folder
 
 URL_RULES = [
@@ -72,3 +72,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learned from labels of three quarters of the documents."""
     scores = toxicity.score_toxicity(read(spark, folder, "documents"), training_labels(spark, folder))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group it is linked to over four-word shingles alike to 85 %."""
+    return jaccard_join.similar_groups(read(spark, folder, "documents"), words=4, percent=85)
