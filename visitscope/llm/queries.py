@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitscope.llm import exact_dedup, jaccard_join, packing, token_store, toxicity, url_filter
+from visitscope.llm import exact_dedup, jaccard_join, packing, repeated_text, token_store, toxicity, url_filter
 from visitscope.plans.storage import work_folder
 
 URL_RULES = [
@@ -77,3 +77,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group it is linked to over four-word shingles alike to 85 %."""
     return jaccard_join.similar_groups(read(spark, folder, "documents"), words=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when 200-byte strings that occur more than once are removed."""
+    return repeated_text.remove_repeats(read(spark, folder, "documents"), length=200, with_text=False)
