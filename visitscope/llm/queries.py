@@ -8,7 +8,17 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitscope.llm import exact_dedup, jaccard_join, packing, repeated_text, token_store, toxicity, url_filter
+from visitscope.llm import (
+    exact_dedup,
+    jaccard_join,
+    packing,
+    piece_encoding,
+    repeated_text,
+    token_store,
+    toxicity,
+    url_filter,
+)
+from visitscope.llm.nearest_neighbours import cosine_neighbours
 from visitscope.plans.storage import work_folder
 
 URL_RULES = [
@@ -82,3 +92,15 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses when 200-byte strings that occur more than once are removed."""
     return repeated_text.remove_repeats(read(spark, folder, "documents"), length=200, with_text=False)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = read(spark, folder, "embeddings")
+    return cosine_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of every document, and whether decoding them gives its text back."""
+    docs, model = read(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model")
+    return piece_encoding.encode_and_check(docs, model)
