@@ -35,7 +35,8 @@ def build_bloom(keys: DataFrame, column: str, bits_per_key: int = 16, max_bytes:
 
     An empty table gives a filter that contains nothing.
     """
-    h = keys.select(F.col(column).cast("long").alias("h")).where("h IS NOT NULL")
+    # Read twice, so written once: the keys may take a pass over the corpus to find.
+    h = keys.select(F.col(column).cast("long").alias("h")).where("h IS NOT NULL").checkpoint()
     blocks = int(min(max_bytes // (8 * WORDS), max(1, -(-h.count() * bits_per_key // (64 * WORDS)))))
     masks = [
         F.expr(f"shiftleft(1L, cast(shiftrightunsigned(h, {6 * i}) & 63 AS int))").alias(f"w{i}") for i in range(WORDS)
