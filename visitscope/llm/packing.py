@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitscope.llm.text_ids import text_slices, with_end, word_encoder
+from visitscope.llm.text_ids import all_places, text_slices, with_end, word_encoder
 
 SENTENCE_ENDS = (".", "!", "?", "\n", "。", "！", "？")
 #: Cost, in padding ids, of ending a sequence at a document's end, at a sentence's end, or elsewhere.
@@ -40,11 +40,11 @@ def sentence_end_ids(path: str) -> np.ndarray:
 def cut_places(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the stream may be cut, in order, and the cost of each cut; the stream's end is the last."""
     sentences = np.flatnonzero(ends_sentence[ids]) + 1
-    natural = np.union1d(sentences, doc_ends)
+    natural = all_places(len(ids), sentences, doc_ends)
     gaps = np.diff(natural, prepend=0)
     extra = (gaps - 1) // LONG_SENTENCE
     nth = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
-    places = np.union1d(natural, np.repeat(natural - gaps, extra) + nth * LONG_SENTENCE)
+    places = all_places(len(ids), natural, np.repeat(natural - gaps, extra) + nth * LONG_SENTENCE)
     cost = np.full(len(places), OTHER_CUT)
     cost[np.searchsorted(places, sentences)] = SENTENCE_CUT
     cost[np.searchsorted(places, doc_ends)] = DOCUMENT_CUT
@@ -81,7 +81,7 @@ def pack_stream(ids: np.ndarray, sizes: np.ndarray, ends_sentence: np.ndarray, w
     doc_ends = np.cumsum(sizes)
     places, costs = cut_places(ids, doc_ends, ends_sentence)
     cuts = np.array(best_cuts(places.tolist(), costs.tolist(), width), dtype=np.int64)
-    ends = np.union1d(cuts, doc_ends)
+    ends = all_places(len(ids), cuts, doc_ends)
     begins = np.concatenate([[0], ends[:-1]])
     doc, sequence = np.searchsorted(doc_ends, begins, side="right"), np.searchsorted(cuts, begins, side="right")
     return {

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitscope.llm.text_ids import gather, text_bytes, text_slices
+from visitscope.llm.text_ids import all_places, gather, text_bytes, text_slices
 
 MARK = "▁"
 
@@ -100,7 +101,7 @@ class PieceModel:
         data, offsets = text_bytes(pc.if_else(pc.equal(filled, ""), "", pc.binary_join_element_wise(" ", filled, "")))
         space = data == 32
         space[1:] &= ~space[:-1] if len(space) else space[1:]
-        cuts = np.union1d(np.flatnonzero(space), offsets)
+        cuts = all_places(len(data), np.flatnonzero(space), offsets)
         pieces = pa.Array.from_buffers(
             pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
         ).dictionary_encode()
@@ -108,7 +109,7 @@ class PieceModel:
         self.learn([w for w in words if w not in self.known])
         found = [self.known[w] for w in words]
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        flat = np.fromiter((i for x in found for i in x), dtype=np.int32, count=int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(found), dtype=np.int32, count=int(sizes.sum()))
         at = pieces.indices.to_numpy(zero_copy_only=False)
         before = np.concatenate([[0], np.cumsum(sizes[at])])
         return gather(flat, (np.cumsum(sizes) - sizes)[at], sizes[at]), np.diff(before[np.searchsorted(cuts, offsets)])

@@ -1,14 +1,16 @@
 """Turning texts into token ids, encoding every distinct word once.
 
-Tokenizers that split on white space before merging give a text the ids of its words in order.  A text
-is cut before each run of white space, equal pieces are found with Arrow's dictionary encoding, and only
-pieces not seen before go to the tokenizer.
+Tokenizers that split on white space and between letters and marks before merging give a text the ids of
+its words in order.  A text is cut before each run of white space and before marks that follow a letter,
+equal pieces are found with Arrow's dictionary encoding, and only pieces not seen before go to the
+tokenizer.
 """
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,10 @@ import pyarrow.compute as pc
 
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
+LETTER = np.zeros(256, dtype=bool)
+LETTER[[*range(65, 91), *range(97, 123)]] = True
+MARK = np.zeros(256, dtype=bool)
+MARK[list(b"!#$%&()*+,-./:;<=>?@[]^_{|}~")] = True
 
 
 def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 6 << 20) -> Iterator[pa.RecordBatch]:
@@ -46,6 +52,14 @@ def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)]
 
 
+def all_places(end: int, *places: np.ndarray) -> np.ndarray:
+    """The distinct places from 0 to ``end`` that occur in any of the arrays, in order."""
+    found = np.zeros(end + 1, dtype=bool)
+    for some in places:
+        found[some] = True
+    return np.flatnonzero(found)
+
+
 class WordEncoder:
     """Encodes texts with a tokenizers file, remembering up to ``max_words`` pieces between calls."""
 
@@ -68,13 +82,13 @@ class WordEncoder:
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), dtype=np.uint32, count=int(sizes.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum()))])
         self.words = pa.concat_arrays([self.words, words])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has; null counts as empty."""
         data, offsets = text_bytes(texts)
-        cuts = np.union1d(word_starts(data), offsets)
+        cuts = all_places(len(data), word_starts(data), offsets)
         pieces = pa.Array.from_buffers(
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
         ).dictionary_encode()
@@ -94,14 +108,16 @@ class WordEncoder:
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
-    """Where a run of white space begins right after an ASCII or two-byte letter.
+    """Where white space or a mark begins right after a letter, or white space after any ASCII character.
 
-    White space outside ASCII is left inside its piece, so that no run of white space is ever cut.
+    Only letters of ASCII and of the Latin letters in two bytes count.  White space and marks beyond ASCII
+    are left inside their piece, so that no run of either is ever cut.
     """
-    white = WHITE[data]
+    white, letter = WHITE[data], LETTER[data]
+    # U+00C0 to U+017F but for the signs of multiplication and division
+    letter[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xC5) & ~((data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7)))
     start = np.zeros(len(data), dtype=bool)
-    start[1:] = white[1:] & ~white[:-1] & (data[:-1] < 0x80)
-    start[2:] |= white[2:] & (data[1:-1] >= 0x80) & (data[:-2] >= 0xC3) & (data[:-2] < 0xE0)
+    start[1:] = (white[1:] & ~white[:-1] & (data[:-1] < 0x80)) | ((white[1:] | MARK[data[1:]]) & letter[:-1])
     return np.flatnonzero(start)
 
 

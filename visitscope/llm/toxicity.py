@@ -20,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitscope.llm.text_ids import text_bytes, text_slices, word_starts
+from visitscope.llm.text_ids import all_places, text_bytes, text_slices, word_starts
 
 #: Second-person pronouns of English, French, German and Spanish.
 SECOND_PERSON = frozenset(
@@ -72,7 +72,7 @@ class FeatureReader:
         docs = len(offsets) - 1
         if not len(data):
             return np.zeros((docs, 11))
-        cuts = np.union1d(word_starts(data), offsets)
+        cuts = all_places(len(data), word_starts(data), offsets)
         pieces = pa.Array.from_buffers(
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
         ).dictionary_encode()
