@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def test_visit_load_matches_sql_and_reload_replaces(spark, sf001, scratch):
     assert_same_rows(first, duck(sf001), render(shards.VISIT_SHARD_ROWS_SQL))
     again = shards.visit_monthly_shard_load(spark, sf001, f"{scratch}/visits")
     assert_same_rows(again, duck(sf001), render(shards.VISIT_SHARD_ROWS_SQL))
-    table = spark.read.parquet(f"{scratch}/visits/registered")
+    table = shards.read_months(spark, f"{scratch}/visits/registered", shards.TABLES["raw_visits"], "visit_month")
     assert table.count() == Tables(spark, sf001).raw_visits.count()
 
 
@@ -30,16 +32,25 @@ def test_survey_load_matches_sql(spark, odd, scratch):
 def test_reloading_one_month_replaces_only_that_month(spark, sf001, scratch):
     target = f"{scratch}/visits"
     shards.visit_monthly_shard_load(spark, sf001, target)
-    before = spark.read.parquet(f"{target}/registered").groupBy("visit_month").count().collect()
+    read = lambda **choice: shards.read_months(
+        spark, f"{target}/registered", shards.TABLES["raw_visits"], "visit_month", **choice
+    )
+    before = read().groupBy("visit_month").count().collect()
     one = shards.read_declared(spark, sf001, "raw_visits").where(
         F.trunc(F.to_date("arrival_local"), "month") == F.lit("2019-05-01").cast("date")
     )
-    shards.load_by_month(one.limit(5), F.trunc(F.to_date("arrival_local"), "month"), "visit_month",
-                         ["visit_id"], f"{target}/registered", f"{target}/quarantine/registered", "registered",
-                         shards.TABLES["raw_visits"])
-    after = {r[0]: r[1] for r in spark.read.parquet(f"{target}/registered").groupBy("visit_month").count().collect()}
+    month = F.trunc(F.to_date("arrival_local"), "month")
+    load = lambda df: shards.load_by_month(df, month, "visit_month", ["visit_id"], f"{target}/registered", "registered")
+    faulty = one.limit(5).withColumn("visit_id", F.when(F.col("user_id") < 0, F.col("visit_id")))
+    load(faulty)
+    may = [dt.date(2019, 5, 1)]
+    assert read(months=may).count() == 0 and read(months=may, quarantined=True).count() == 5
+    load(one.limit(5))
+    assert read(months=may, quarantined=True).count() == 0
+    after = {r[0]: r[1] for r in read().groupBy("visit_month").count().collect()}
     for month, n in ((r[0], r[1]) for r in before):
         assert after[month] == (5 if str(month) == "2019-05-01" else n)
+    assert "PartitionFilters: [isnotnull(visit_month" in read(months=may)._jdf.queryExecution().toString()
 
 
 def _batches(visits, n=3):
@@ -90,6 +101,31 @@ def test_weekly_merge_resumes_after_a_stop_without_double_counting(spark, odd, s
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("table", ["weekly", "days", "days stopped between its two tables"])
+def test_a_batch_resumed_after_a_later_one_loses_nothing(spark, sf001, scratch, monkeypatch, table):
+    merge, read, full = {
+        "weekly": (merges.merge_brand_weekly_visits, merges.brand_weekly_visits, weekly.weekly_brand_visits),
+    }.get(table, (merges.merge_user_monthly_days, merges.user_monthly_days, cohorts.user_monthly_days))
+    visits = Tables(spark, sf001).visits
+    first, second = _batches(visits, 2)
+    real, done = merges.PeriodTable.replace_from, []
+
+    def stop(self, path):
+        if len(done) == ("between" in table):
+            raise RuntimeError("stopped")
+        done.append(path)
+        real(self, path)
+
+    monkeypatch.setattr(merges.PeriodTable, "replace_from", stop)
+    with pytest.raises(RuntimeError):
+        merge(spark, scratch, *first)
+    monkeypatch.setattr(merges.PeriodTable, "replace_from", real)
+    assert merge(spark, scratch, *second)
+    merge(spark, scratch, *first)
+    got, expected = read(spark, scratch), full(visits)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
 def test_visit_validation_quarantines_failing_rows(spark, odd, scratch):
     from tests.compare import assert_same_rows, duck
     from visitscope.operators import quality
@@ -97,8 +133,9 @@ def test_visit_validation_quarantines_failing_rows(spark, odd, scratch):
 
     failing = batch.visit_row_validation(spark, odd, quarantine=f"{scratch}/quarantine")
     assert_same_rows(failing, duck(odd), quality.VISIT_ROW_VALIDATION_SQL)
-    stored = spark.read.parquet(f"{scratch}/quarantine")
-    assert stored.count() == failing.count() > 0
+    assert failing.count() > 0
+    batch.visit_row_validation(spark, odd, quarantine=f"{scratch}/quarantine")
+    assert failing.count() > 0, "a second run leaves the first one's rows readable"
     passing = batch.passing_visits(spark, odd)
     total = spark.read.parquet(f"{odd}/visits.parquet").count()
     assert passing.count() + failing.count() == total

@@ -7,7 +7,8 @@ import os
 
 import pytest
 
-from visitscope.plans import batch, question_set
+from visitscope.plans import batch, question_set, stored
+from visitscope.sources.tables import Tables
 
 AS_OF = dt.date(2020, 1, 15)
 
@@ -27,6 +28,9 @@ def test_question_set_counts_and_resumes(spark, sf001, scratch, monkeypatch):
     again = {r.query: r.rows for r in question_set.run_question_set(spark, sf001, out, as_of=AS_OF).collect()}
     assert resumed == again
     assert len(resumed) == len(question_set.REPORTS) + 5
+    top = {r.brand for r in Tables(spark, sf001).top_list.collect()}
+    stored_rows = spark.table(stored.RANKED_FLAG_TABLE).collect()
+    assert stored_rows and all(r[-1] == int(r.brand in top and r.brand is not None) for r in stored_rows)
     for name in ("survey_funnel_by_month", "brand_volume_rank", "active_any_month_visits", "single_sdk_users"):
         job = getattr(batch, name)
         kwargs = {"as_of": AS_OF} if name in ("survey_funnel_by_month", "active_any_month_visits", "single_sdk_users") else {}

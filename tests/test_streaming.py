@@ -138,3 +138,16 @@ def test_gender_respondents_stream(spark, scratch, folder_name):
     folder = os.path.join(data_root(), folder_name)
     got = run_in_two_phases(spark, folder, scratch, "responses", jobs.gender_respondents_stream)
     assert_same_rows(got, duck(folder), render(jobs.STREAMING_GENDER_RESPONDENTS_SQL, **GENDER))
+
+
+def test_other_parameters_start_from_other_state(spark, odd):
+    import datetime as dt
+
+    from visitscope.streaming import jobs
+
+    counts = [
+        {tuple(r) for r in jobs.filtered_by_rule_stream(spark, odd, lag=dt.timedelta(days=d)).collect()} for d in (7, 365)
+    ]
+    assert counts[0] != counts[1]
+    assert jobs.gender_respondents_stream(spark, odd).count() > 0
+    assert jobs.gender_respondents_stream(spark, odd, question="Never asked?").count() == 0

@@ -7,7 +7,7 @@ value named in the report's docstring.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -214,13 +214,12 @@ def brand_table_key_check(spark: SparkSession, folder: str, on_duplicate: str =
 def visit_row_validation(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Visit rows failing validation, written to a quarantine table and returned from it.
 
-    The quarantine lands in ``quarantine`` or in a folder under the shared
-    checkpoint folder named after the input folder, replaced on each run.
+    Every run writes a new folder under ``quarantine`` or the shared
+    checkpoint folder, so the rows returned by an earlier run stay readable.
     Later jobs take the passing rows from ``quality.visit_row_checks``.
     """
-    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    target = work_folder(spark, "quarantine", "visits", digest, folder=quarantine)
-    quality.visit_row_validation(Tables(spark, folder).visits).write.mode("overwrite").parquet(target)
+    target = f"{work_folder(spark, 'quarantine', 'visits', folder=quarantine)}/{uuid.uuid4().hex}"
+    quality.visit_row_validation(Tables(spark, folder).visits).write.parquet(target)
     return spark.read.schema(VALIDATED_VISITS).parquet(target)
 
 

@@ -12,11 +12,12 @@ period column (month or week):
    (dynamic partition overwrite, so other periods are not rewritten);
 4. the batch id is recorded.
 
-A stop at any point is resumed by merging the same batch again: a complete
-staging folder is applied as it is (step 3 is idempotent), so a batch is
-never counted twice; an incomplete one is recomputed from the table, which
-step 3 has not touched yet.  The staging folders stay as a record of what
-each batch changed.
+A stop at any point is resumed by the next merge, of whatever batch: a batch
+that is staged in full but not recorded is applied and recorded before
+anything else (step 3 is idempotent), so a later batch always builds on it and
+no staged rows ever replace newer ones.  An incomplete staging folder is
+ignored; its batch is computed again from the table when it is merged again.
+The staging folders stay as a record of what each batch changed.
 """
 
 from __future__ import annotations
@@ -53,6 +54,19 @@ def _batch_folder(batch_id: str) -> str:
     return "batch=" + hashlib.sha1(batch_id.encode()).hexdigest()[:16]
 
 
+def _staged_unrecorded(spark: SparkSession, folder: str) -> list[str]:
+    """Ids of batches staged in full but not recorded: one at most, unless merges ran side by side."""
+
+    def ids(path: str) -> DataFrame:
+        try:
+            return spark.read.schema("batch_id string").parquet(path)
+        except AnalysisException:
+            return spark.createDataFrame([], "batch_id string")
+
+    staged, recorded = ids(f"{folder}/{STAGING}/*/complete"), ids(f"{folder}/{LEDGER}/*")
+    return sorted(r[0] for r in staged.join(recorded, "batch_id", "left_anti").distinct().collect())
+
+
 BUCKET = "_bucket"
 
 
@@ -117,16 +131,24 @@ class PeriodTable:
         """
         if self.is_merged(batch_id):
             return False
+        waiting = _staged_unrecorded(self.spark, self.folder)
+        for staged in waiting:
+            self._apply(staged)
+        if batch_id in waiting:
+            return True
         staging = f"{self.folder}/{STAGING}/{_batch_folder(batch_id)}"
-        if not _exists(self.spark, f"{staging}/complete"):
-            periods = self.periods_of(touched(batch))
-            new_rows = combine(self.stored_rows(periods), batch).select(*self.schema.fieldNames())
-            new_rows.write.mode("overwrite").parquet(f"{staging}/rows")
-            _mark(self.spark, f"{staging}/complete", batch_id)
-        self.replace_from(f"{staging}/rows")
-        _mark(self.spark, f"{self.folder}/{LEDGER}/{_batch_folder(batch_id)}", batch_id)
+        periods = self.periods_of(touched(batch))
+        new_rows = combine(self.stored_rows(periods), batch).select(*self.schema.fieldNames())
+        new_rows.write.mode("overwrite").parquet(f"{staging}/rows")
+        _mark(self.spark, f"{staging}/complete", batch_id)
+        self._apply(batch_id)
         return True
 
+    def _apply(self, batch_id: str) -> None:
+        """Swap in a batch staged in full, then record it."""
+        self.replace_from(f"{self.folder}/{STAGING}/{_batch_folder(batch_id)}/rows")
+        _mark(self.spark, f"{self.folder}/{LEDGER}/{_batch_folder(batch_id)}", batch_id)
+
     def replace_from(self, staged_path: str) -> None:
         """Replace the periods present in a staged result; other periods stay as they are."""
         staged = self.spark.read.schema(self.schema).parquet(staged_path).withColumn(
@@ -177,20 +199,27 @@ def merge_user_monthly_days(spark: SparkSession, folder: str, batch_id: str, bat
     ledger = f"{folder}/{LEDGER}/{_batch_folder(batch_id)}"
     if _exists(spark, ledger):
         return False
+
+    def apply(staged: str) -> None:
+        staging = f"{folder}/{STAGING}/{_batch_folder(staged)}"
+        pairs.replace_from(f"{staging}/pairs")
+        counts.replace_from(f"{staging}/counts")
+        _mark(spark, f"{folder}/{LEDGER}/{_batch_folder(staged)}", staged)
+
+    waiting = _staged_unrecorded(spark, folder)
+    for staged in waiting:
+        apply(staged)
+    if batch_id in waiting:
+        return True
     staging = f"{folder}/{STAGING}/{_batch_folder(batch_id)}"
-    if not _exists(spark, f"{staging}/complete"):
-        new_pairs = _day_pairs(batch)
-        merged = pairs.stored_rows(pairs.periods_of(new_pairs)).unionByName(new_pairs).distinct()
-        merged.select(*USER_DAY_PAIRS.fieldNames()).write.mode("overwrite").parquet(f"{staging}/pairs")
-        staged_pairs = spark.read.schema(USER_DAY_PAIRS).parquet(f"{staging}/pairs")
-        staged_counts = staged_pairs.groupBy("user_id", "visit_month").agg(
-            F.count(F.lit(1)).alias("monthly_visits")
-        )
-        staged_counts.select(*USER_MONTHLY_DAYS.fieldNames()).write.mode("overwrite").parquet(f"{staging}/counts")
-        _mark(spark, f"{staging}/complete", batch_id)
-    pairs.replace_from(f"{staging}/pairs")
-    counts.replace_from(f"{staging}/counts")
-    _mark(spark, ledger, batch_id)
+    new_pairs = _day_pairs(batch)
+    merged = pairs.stored_rows(pairs.periods_of(new_pairs)).unionByName(new_pairs).distinct()
+    merged.select(*USER_DAY_PAIRS.fieldNames()).write.mode("overwrite").parquet(f"{staging}/pairs")
+    staged_pairs = spark.read.schema(USER_DAY_PAIRS).parquet(f"{staging}/pairs")
+    staged_counts = staged_pairs.groupBy("user_id", "visit_month").agg(F.count(F.lit(1)).alias("monthly_visits"))
+    staged_counts.select(*USER_MONTHLY_DAYS.fieldNames()).write.mode("overwrite").parquet(f"{staging}/counts")
+    _mark(spark, f"{staging}/complete", batch_id)
+    apply(batch_id)
     return True
 
 

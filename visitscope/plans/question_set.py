@@ -19,6 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitscope.functions.periods import resolve_as_of
 from visitscope.operators import cohorts, quality, weekly
@@ -46,9 +47,10 @@ REPORTS = [
     "gender_question_responses", "answer_counts", "respondents_by_gender_bucket",
     "respondents_by_publisher_gender", "survey_app_list", "publisher_costs_at_loi", "publisher_costs_in_band",
     "costliest_publisher", "costliest_publisher_in_band", "publisher_survey_cost",
-    "survey_completion_model", "visit_rejection_model", "app_monthly_active_users", "brand_weekly_share_trend",
-    "late_delivery_lag_quantiles", "survey_response_completeness", "passing_visits",
+    "survey_completion_model", "visit_rejection_model",
 ]
+# Counted up when a report changes, so that results of the old one are not taken for the new one's.
+VERSION = 2
 
 
 class QuestionSet:
@@ -138,20 +140,30 @@ def run_question_set(spark: SparkSession, folder: str, out: str, as_of=None, par
         qs.write(ranked, lambda: spark.table(stored.RANKED_FLAG_TABLE))
         qs.write("top_list_reflag", lambda: weekly.reflag_members(
             spark.read.parquet(f"{qs.out}/{ranked}/result"), tables.top_list))
+        store_table(spark.read.parquet(f"{qs.out}/top_list_reflag/result"), stored.RANKED_FLAG_TABLE)
     names += [ranked, "top_list_reflag"]
 
     counts = [(n, qs.done_rows(n)) for n in names]
     return spark.createDataFrame(counts, "query string, rows bigint")
 
 
+def input_state(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of all table files; their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    state = files.load(folder).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    row = state.agg(F.count(F.lit(1)).alias("files"), F.bit_xor("file").alias("all")).first()
+    return f"{row['files']}-{row['all']}"
+
+
 def question_set_run(spark: SparkSession, folder: str, as_of=None, out: str | None = None,
                      parallelism: int = 4) -> DataFrame:
-    """Run every question for ``folder`` into a results folder named after the folder and as_of.
+    """Run every question for ``folder`` into a results folder named after its input and as_of.
 
-    A second call with the same folder and as_of resumes the same run.
+    A second call with the same files and as_of resumes the same run; changed files start a new one.
     """
     as_of = resolve_as_of(as_of)
-    digest = hashlib.sha1(f"{folder.rstrip('/')}|{as_of.isoformat()}".encode()).hexdigest()[:12]
+    run = f"{folder.rstrip('/')}|{as_of.isoformat()}|{VERSION}|{input_state(spark, folder)}"
+    digest = hashlib.sha1(run.encode()).hexdigest()[:12]
     return run_question_set(spark, folder, work_folder(spark, "question_set", digest, folder=out), as_of,
                             parallelism)
 

@@ -16,9 +16,9 @@ from visitscope.operators import cohorts, weekly
 from visitscope.plans.storage import preview, store_table
 from visitscope.sources.tables import Tables
 
-TOP_FLAG_TABLE = "brand_visits_per_week"
-RANKED_FLAG_TABLE = "top_brands_visits_per_week"
-MONTHLY_DAYS_TABLE = "user_monthly_data"
+TOP_FLAG_TABLE = "brand_weekly_top_flag_table"
+RANKED_FLAG_TABLE = "brand_weekly_ranked_flag_table"
+MONTHLY_DAYS_TABLE = "user_monthly_days_table"
 
 
 @dataclass

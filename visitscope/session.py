@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 # partition counts from runtime sizes and splits skewed join partitions;
 # shuffle partitions are coalesced towards the advisory size, so a large
 # ``spark.sql.shuffle.partitions`` on a big cluster costs little on small
-# inputs; timestamps are rendered in UTC.
+# inputs; timestamps are rendered in UTC; streams keep their state on disk, not in executor memory.
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +17,9 @@ RECOMMENDED = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -22,6 +22,7 @@ the reports current.  Each job returns the report over its sinks.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,11 @@ from visitscope.streaming.sources import stream_folder, stream_table
 SEVEN_DAYS = dt.timedelta(days=7)
 
 
+def _named(job: str, *parameters) -> str:
+    """A job's state folder, one for every choice of the parameters that its answer depends on."""
+    return f"{job}/{hashlib.sha1(repr(parameters).encode()).hexdigest()[:12]}"
+
+
 def _run(query) -> None:
     query.awaitTermination()
     error = query.exception()
@@ -54,7 +60,7 @@ def filtered_by_rule_stream(spark: SparkSession, folder: str, state: str | None
 
     Returns the current counts: the sum of the per-batch partial counts.
     """
-    base = stream_folder(spark, "filtered_by_rule", folder, state)
+    base = stream_folder(spark, _named("filtered_by_rule", lag), folder, state)
     rows = stream_table(spark, folder, "filtered_visits", files_per_batch).withColumn(
         "_late", is_late("received_utc", "arrival_local", lag)
     )
@@ -78,9 +84,10 @@ def filtered_by_rule_stream(spark: SparkSession, folder: str, state: str | None
     )
 
 
-def late_rejected_deliveries(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+def late_rejected_deliveries(spark: SparkSession, folder: str, state: str | None = None,
+                             lag: dt.timedelta = SEVEN_DAYS) -> DataFrame:
     """The late rows that ``filtered_by_rule_stream`` set aside."""
-    base = stream_folder(spark, "filtered_by_rule", folder, state)
+    base = stream_folder(spark, _named("filtered_by_rule", lag), folder, state)
     return spark.read.parquet(f"{base}/late")
 
 
@@ -148,7 +155,7 @@ def daily_brand_visits_stream(spark: SparkSession, folder: str, state: str | Non
     ``retention``) so state of finished days is dropped; rows arriving
     later than that behind newer days are then dropped too.
     """
-    base = stream_folder(spark, "daily_brand_visits/v2", folder, state)
+    base = stream_folder(spark, _named("daily_brand_visits/v2", lag, retention), folder, state)
     day_seconds = MICROS_PER_DAY // 1_000_000
     on_time = (
         stream_table(spark, folder, "raw_visits", files_per_batch)
@@ -214,7 +221,7 @@ def gender_respondents_stream(spark: SparkSession, folder: str, state: str | Non
     The state store keeps the distinct (month, bucket, user) triples seen
     so far; each new triple reaches the sink once.
     """
-    base = stream_folder(spark, "gender_respondents", folder, state)
+    base = stream_folder(spark, _named("gender_respondents", question, female, male), folder, state)
     triples = (
         stream_table(spark, folder, "responses", files_per_batch)
         .where(F.col("question") == F.lit(question))
