@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding of whole texts with a model of merged pieces.
 
-A text is cut before each run of spaces into marked words (a space is written as a mark, one more stands
-before the text), and every distinct word is encoded once.  Sorted, the words form a trie: each differs
+A text (spaces written as marks, with one more before it) is cut into marked words wherever two characters
+meet that no piece of the model holds side by side, so no merge can cross a cut, and every distinct word is
+encoded once.  Sorted, the words form a trie: each differs
 from the one before only after their common beginning, whose forward states are kept.
 
 The state of a beginning is the last piece of its encoding.  For models of merged pieces exactly one piece
@@ -38,7 +39,15 @@ class PieceModel:
         usual = [(p, i) for p, i in pieces if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.ids = dict(usual)
         self.scores = {p: model.get_score(i) for p, i in usual}
-        self.longest = max(map(len, self.ids))
+        self.longest: dict[str, int] = {}
+        self.joined = np.zeros((256, 256), dtype=bool)
+        for piece in self.ids:
+            self.longest[piece[-1]] = max(len(piece), self.longest.get(piece[-1], 1))
+            for written in (piece, piece.replace(MARK, " ")):  # a text may hold the mark itself
+                data = np.frombuffer(written.encode(), dtype=np.uint8)
+                self.joined[data[:-1], data[1:]] = True
+        self.joined[0x20, MARK.encode()[0]] = self.joined[MARK.encode()[-1], 0x20] = True
+        self.joined[:, 0x80:0xC0] = True  # inside a character
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         text = {i: p.replace(MARK, " ").encode() for p, i in usual} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         texts = [text.get(i, b"") for i in range(model.vocab_size())]
@@ -76,7 +85,9 @@ class PieceModel:
     def learn(self, words: list[str]) -> None:
         """Encode new words in sorted order, keeping the states of beginnings they share."""
         if len(self.known) > self.most_words:
-            self.known, self.fitting = {}, {}
+            self.known = {}
+        if len(self.fitting) > 2 * self.most_words:
+            self.fitting = {}
         last, ids, previous = [""], [[]], ""
         for word in sorted(words):
             shared = 0
@@ -86,7 +97,7 @@ class PieceModel:
                 shared += 1
             del last[shared + 1 :], ids[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for begin in range(max(0, end - self.longest), end):
+                for begin in range(max(0, end - self.longest.get(word[end - 1], 1)), end):
                     piece = word[begin:end]
                     if (piece in self.ids or begin == end - 1) and self.fits(last[begin], piece):
                         last.append(piece)
@@ -99,9 +110,7 @@ class PieceModel:
         """The ids of all texts one after another, and how many each text has."""
         filled = pc.fill_null(texts, "")
         data, offsets = text_bytes(pc.if_else(pc.equal(filled, ""), "", pc.binary_join_element_wise(" ", filled, "")))
-        space = data == 32
-        space[1:] &= ~space[:-1] if len(space) else space[1:]
-        cuts = all_places(len(data), np.flatnonzero(space), offsets)
+        cuts = all_places(len(data), np.flatnonzero(~self.joined[data[:-1], data[1:]]) + 1, offsets)
         pieces = pa.Array.from_buffers(
             pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
         ).dictionary_encode()

@@ -24,7 +24,7 @@ MARK = np.zeros(256, dtype=bool)
 MARK[list(b"!#$%&()*+,-./:;<=>?@[]^_{|}~")] = True
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 6 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about ``max_bytes`` of text; a longer text is a run of its own."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends = np.cumsum(sizes)
@@ -63,7 +63,7 @@ def all_places(end: int, *places: np.ndarray) -> np.ndarray:
 class WordEncoder:
     """Encodes texts with a tokenizers file, remembering up to ``max_words`` pieces between calls."""
 
-    def __init__(self, path: str, max_words: int = 2_000_000):
+    def __init__(self, path: str, max_words: int = 1_500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -78,7 +78,10 @@ class WordEncoder:
         self.sizes = np.zeros(0, dtype=np.int64)
 
     def learn(self, words: pa.Array) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(words.cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
+        found, texts = [], words.cast(pa.large_string())
+        for at in range(0, len(texts), 20_000):  # the tokenizer's own results are many times larger than the ids
+            some = self.tokenizer.encode_batch(texts.slice(at, 20_000).to_pylist(), add_special_tokens=False)
+            found.extend(e.ids for e in some)
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
