@@ -200,9 +200,9 @@ def score_toxicity(
     limit = int(3_000_000 * min(1.0, sample / max(1, known.count())))
     # The drawn ids are bounded by ``sample``, so they fit in every task.
     examples = rows.join(F.broadcast(known.where(F.col("draw") < limit)), "doc_id").select(
-        "text", "label", (F.col("draw") % 3).alias("part")
+        "text", "label", "draw", (F.col("draw") % 3).alias("part")
     )
-    examples = examples.repartition(12, F.xxhash64("text")).checkpoint()
+    examples = examples.repartition(12, "draw").checkpoint()
     parts = {r.part: r for r in examples.groupBy("part").agg(F.avg("label").alias("share"), F.count(F.lit(1)).alias("n")).collect()}
     if any(parts[p].share in (0.0, 1.0) if p in parts else True for p in range(3)):
         n = sum(r.n for r in parts.values())
