@@ -69,6 +69,32 @@ def visit_row_validation(visits: DataFrame) -> DataFrame:
     return visit_row_checks(visits).where(F.col("reason").isNotNull())
 
 
+def visit_validation_summary(visits: DataFrame) -> DataFrame:
+    """Per stored visit month, the rows failing each validation test and the share quarantined."""
+    tests = ("null_date", "week_mismatch", "month_mismatch")
+    failing = [F.count_if(F.col("reason").eqNullSafe(t)).alias(t) for t in tests]
+    groups = visit_row_checks(visits).groupBy("visit_month").agg(
+        F.count(F.lit(1)).alias("rows"), *failing, F.count("reason").alias("quarantined")
+    )
+    return groups.withColumn("quarantined_share", F.col("quarantined") / F.col("rows"))
+
+
+VISIT_VALIDATION_SUMMARY_SQL = """
+WITH tested AS (
+    SELECT visit_month, visit_date IS NULL AS a,
+           date_trunc('week', visit_date) IS DISTINCT FROM visit_week AS b,
+           date_trunc('month', visit_date) IS DISTINCT FROM visit_month AS c
+    FROM visits
+), counts AS (
+    SELECT visit_month, count(*) AS rows, count(*) FILTER (a) AS null_date, count(*) FILTER (NOT a AND b) AS week_mismatch,
+           count(*) FILTER (NOT a AND NOT b AND c) AS month_mismatch
+    FROM tested GROUP BY visit_month
+)
+SELECT *, null_date + week_mismatch + month_mismatch AS quarantined,
+       CAST(null_date + week_mismatch + month_mismatch AS DOUBLE) / rows AS quarantined_share
+FROM counts"""
+
+
 def user_days_validation(user_days: DataFrame) -> DataFrame:
     """User-month groups of user_days that are repeated, missing a value or impossible."""
     month = F.col("visit_month")

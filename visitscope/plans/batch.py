@@ -80,6 +80,14 @@ def brand_volume_rank(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.brand_volume_rank(Tables(spark, folder).visits)
 
 
+def brand_platform_share(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.brand_platform_share(Tables(spark, folder).visits)
+
+
+def visit_validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.visit_validation_summary(Tables(spark, folder).visits)
+
+
 def brand_monthly_share(spark: SparkSession, folder: str, year=2019) -> DataFrame:
     return traffic.brand_monthly_share(Tables(spark, folder).visits, year)
 
