@@ -17,7 +17,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -251,9 +250,9 @@ def remove_repeats(
     # Only texts that lose something are shuffled.
     touched = sc.broadcast(build_bloom(removed, "row"))
 
-    @F.pandas_udf("boolean")
-    def may_lose(row):
-        return pd.Series(touched.value.might_contain(row.to_numpy()))
+    def losing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(touched.value.might_contain(batch["row"].to_numpy())))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -269,9 +268,15 @@ def remove_repeats(
                 columns, names = [*columns, pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string())], [*names, "text"]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    marked = rows.withColumn("loses", may_lose("row"))
-    none = F.lit(None).cast("array<long>")
-    whole = marked.where("NOT loses").select("doc_id", "text", none.alias("begins"), none.alias("ends"))
-    shortened = marked.where("loses").join(removed, "row", "left").select("doc_id", "text", "begins", "ends")
+    def cut_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rest = batch.filter(pa.array(~touched.value.might_contain(batch["row"].to_numpy())))
+            none = pa.nulls(len(rest), pa.list_(pa.int64()))
+            columns = [rest["doc_id"], rest["text"], none, none]
+            yield from cut(iter([pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "begins", "ends"])]))
+
+    shortened = rows.mapInArrow(losing, "doc_id long, text string, row long").join(removed, "row", "left")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", text string" * with_text
-    return whole.union(shortened).mapInArrow(cut, schema)
+    return rows.mapInArrow(cut_whole, schema).union(
+        shortened.select("doc_id", "text", "begins", "ends").mapInArrow(cut, schema)
+    )

@@ -24,7 +24,7 @@ MARK = np.zeros(256, dtype=bool)
 MARK[list(b"!#$%&()*+,-./:;<=>?@[]^_{|}~")] = True
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about ``max_bytes`` of text; a longer text is a run of its own."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends = np.cumsum(sizes)
