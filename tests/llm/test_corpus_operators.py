@@ -11,6 +11,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +116,17 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {99: 99, 100: 99}
 
 
+def test_components_hold_when_every_reading_finds_other_edges(spark):
+    def tree(batches):
+        rng = random.SystemRandom()
+        for batch in batches:
+            b = [v for v in batch["id"].to_pylist() if v]
+            yield pa.RecordBatch.from_pydict({"a": [rng.randrange(v) for v in b], "b": b})
+
+    edges = spark.range(200).mapInArrow(tree, "a long, b long")
+    assert {r.vertex: r.component for r in connected_components(edges).collect()} == {i: 0 for i in range(200)}
+
+
 @needs_tokenizers
 def test_token_store_round_trip(spark, docs, scratch):
     from tokenizers import Tokenizer

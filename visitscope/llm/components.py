@@ -14,7 +14,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Columns: vertex, component.
     """
     edges = edges.where("a <> b AND a IS NOT NULL AND b IS NOT NULL")
-    links = edges.select("a", "b").union(edges.select("b", "a")).distinct().checkpoint()
+    # Both directions come from one reading: a second one may find other edges that connect the same vertices.
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    links = edges.select(F.inline(both)).distinct().checkpoint()
     labels = links.groupBy(F.col("a").alias("vertex")).agg(F.min("b").alias("low"))
     labels = labels.select("vertex", F.least("vertex", "low").alias("component")).checkpoint()
     while True:
