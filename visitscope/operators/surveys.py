@@ -300,6 +300,43 @@ def survey_response_completeness(responses: DataFrame, surveys: DataFrame) -> Da
         "survey_id", "survey_month", "response_rows", "questions", "answered_questions", "completed"
     )
 
+
+def month_report(registered: DataFrame, rejected: DataFrame, surveys: DataFrame, responses: DataFrame,
+                 question: str = "What is your gender?", as_of=None) -> DataFrame:
+    """Visit, survey and answer counts of one month, given that month's rows of the four tables.
+
+    One row per measure, also where nothing is counted, and one row of the measure 'answers' per stored
+    answer to ``question``.  Survey counts carry their percentage of the surveys completed or expired.
+    """
+    both = registered.select(F.lit(True).alias("_in")).unionByName(rejected.select(F.lit(False).alias("_in")))
+    visits = both.agg(
+        F.count_if("_in").alias("registered_visits"), F.count_if(~F.col("_in")).alias("rejected_visits"),
+        F.count(F.lit(1)).alias("total_visits"),
+    )
+    funnel = surveys.agg(
+        F.count_if(closed(as_of)).alias("total_surveys"), F.count_if(completed()).alias("completed_surveys"),
+        F.count_if(terminated()).alias("terminated_surveys"), F.count_if(viewed_only()).alias("viewed_surveys"),
+    )
+
+    def measures(counts: DataFrame, percentage) -> DataFrame:
+        rows = [
+            F.struct(F.lit(c).alias("measure"), F.lit(None).cast("string").alias("answer"), F.col(c).alias("count"),
+                     percentage(c).cast("double").alias("percentage"))
+            for c in counts.columns
+        ]
+        return counts.select(F.explode(F.array(*rows)).alias("_m")).select("_m.*")
+
+    nothing = F.lit(None).cast("double")
+    answers = responses.where(F.col("question") == F.lit(question)).groupBy(F.col("answer_id").alias("answer")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    return (
+        measures(visits, lambda c: nothing)
+        .unionByName(measures(funnel, lambda c: nothing if c == "total_surveys" else percent(F.col(c), F.col("total_surveys"))))
+        .unionByName(answers.select(F.lit("answers").alias("measure"), "answer", "count", nothing.alias("percentage")))
+    )
+
+
 # Equivalent SQL (DuckDB) for the reports above, over views named after the
 # input tables.  ``{name}`` placeholders take rendered parameter literals.
 
@@ -429,3 +466,21 @@ FROM (SELECT survey_id, min(survey_month) AS survey_month, count(*) AS response_
       FROM responses GROUP BY survey_id) r
 LEFT JOIN (SELECT survey_id, bool_or(completed_timestamp_utc IS NOT NULL) AS completed
            FROM surveys GROUP BY survey_id) s ON s.survey_id = r.survey_id"""
+
+
+MONTH_REPORT_SQL = """
+WITH s AS (SELECT count(*) FILTER (""" + _CLOSED_SQL + """) AS total,
+                  count(completed_timestamp_utc) AS completed, count(terminated_timestamp_utc) AS terminated,
+                  count(*) FILTER (""" + _VIEWED_ONLY_SQL + """) AS viewed
+           FROM surveys WHERE survey_month = {month}),
+     v AS (SELECT (SELECT count(*) FROM raw_visits WHERE date_trunc('month', arrival_local) = {month}) AS a,
+                  (SELECT count(*) FROM filtered_visits WHERE date_trunc('month', arrival_local) = {month}) AS b)
+SELECT 'registered_visits' AS measure, NULL AS answer, a AS count, NULL AS percentage FROM v
+UNION ALL SELECT 'rejected_visits', NULL, b, NULL FROM v
+UNION ALL SELECT 'total_visits', NULL, a + b, NULL FROM v
+UNION ALL SELECT 'total_surveys', NULL, total, NULL FROM s
+UNION ALL SELECT 'completed_surveys', NULL, completed, 100.0 * completed / nullif(total, 0) FROM s
+UNION ALL SELECT 'terminated_surveys', NULL, terminated, 100.0 * terminated / nullif(total, 0) FROM s
+UNION ALL SELECT 'viewed_surveys', NULL, viewed, 100.0 * viewed / nullif(total, 0) FROM s
+UNION ALL SELECT 'answers', answer_id, count(*), NULL FROM responses
+WHERE survey_month = {month} AND question = {question} GROUP BY answer_id"""

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitscope.operators import cohorts, models, quality, surveys, traffic
-from visitscope.plans.storage import work_folder
+from visitscope.operators import cohorts, deliveries, models, panel, quality, surveys, traffic
+from visitscope.plans import loads
+from visitscope.plans.storage import store_table, work_folder
 from visitscope.sources.schemas import VISITS
 from visitscope.sources.tables import Tables
 
@@ -366,3 +367,45 @@ def late_delivery_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def survey_response_completeness(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return surveys.survey_response_completeness(t.responses, t.surveys)
+
+
+def panel_cohort_retention(spark: SparkSession, folder: str, min_days=15) -> DataFrame:
+    return panel.panel_cohort_retention(Tables(spark, folder).user_days, min_days)
+
+
+def same_panel_brand_growth(spark: SparkSession, folder: str, year=2019, min_days=15) -> DataFrame:
+    t = Tables(spark, folder)
+    return panel.same_panel_brand_growth(t.visits, t.user_days, year, min_days)
+
+
+def brand_shared_visitors(spark: SparkSession, folder: str, market="LSR", year=2019, n=10) -> DataFrame:
+    t = Tables(spark, folder)
+    return panel.brand_shared_visitors(t.visits, t.brands, market, year, n)
+
+
+def respondent_panel_weights(spark: SparkSession, folder: str, month=_NOV_2019, min_days=15) -> DataFrame:
+    t = Tables(spark, folder)
+    return panel.respondent_panel_weights(t.user_days, t.devices, t.responses, month, min_days)
+
+
+def brand_visit_forecast(spark: SparkSession, folder: str, start=dt.date(2019, 12, 30), weeks=4) -> DataFrame:
+    return panel.brand_visit_forecast(Tables(spark, folder).visits, start, weeks)
+
+
+def survey_last_visit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return deliveries.survey_last_visit(t.surveys, t.raw_visits)
+
+
+def clean_visits_build(spark: SparkSession, folder: str, store_folder: str | None = None) -> DataFrame:
+    """The cleaned visits, stored as a snapshot behind the session view ``clean_visits``."""
+    t = Tables(spark, folder)
+    return store_table(deliveries.clean_visits(t.raw_visits, t.filtered_visits), "clean_visits", store_folder)
+
+
+def monthly_shard_report(spark: SparkSession, folder: str, month=_NOV_2019, question="What is your gender?",
+                         as_of=None) -> DataFrame:
+    """Load the delivery and survey files into month-split tables, then report one month from its parts alone."""
+    loads.visit_monthly_shard_load(spark, folder)
+    loads.survey_monthly_shard_load(spark, folder)
+    return surveys.month_report(*loads.month_tables(spark, folder, month), question, as_of)

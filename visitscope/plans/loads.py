@@ -6,8 +6,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitscope.functions.periods import as_date
 from visitscope.plans.storage import work_folder
 from visitscope.sources import shards
+from visitscope.sources.schemas import TABLES
 
 
 def _target_for(spark: SparkSession, kind: str, folder: str, target: str | None) -> str:
@@ -29,3 +31,21 @@ def visit_monthly_shard_load(spark: SparkSession, folder: str, target: str | Non
 def survey_monthly_shard_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load surveys and responses split by survey month; rows written per table and month."""
     return shards.survey_monthly_shard_load(spark, folder, _target_for(spark, "surveys", folder, target))
+
+
+def month_tables(spark: SparkSession, folder: str, month, visits: str | None = None,
+                 surveys: str | None = None) -> list[DataFrame]:
+    """One month's registered visits, rejected visits, surveys and responses, read from that month's parts only.
+
+    Rows that the loads quarantined for a missing key are included.  ``visits`` and ``surveys`` are the
+    targets that the loads were given, if any.
+    """
+    visits, surveys = _target_for(spark, "visits", folder, visits), _target_for(spark, "surveys", folder, surveys)
+    parts = [
+        (f"{visits}/registered", "raw_visits", "visit_month"), (f"{visits}/rejected", "filtered_visits", "visit_month"),
+        (f"{surveys}/surveys", "surveys", "survey_month"), (f"{surveys}/responses", "responses", "survey_month"),
+    ]
+    return [
+        shards.read_months(spark, path, TABLES[name], column, [as_date(month)], quarantined=None)
+        for path, name, column in parts
+    ]

@@ -47,10 +47,12 @@ REPORTS = [
     "gender_question_responses", "answer_counts", "respondents_by_gender_bucket",
     "respondents_by_publisher_gender", "survey_app_list", "publisher_costs_at_loi", "publisher_costs_in_band",
     "costliest_publisher", "costliest_publisher_in_band", "publisher_survey_cost",
-    "survey_completion_model", "visit_rejection_model",
+    "survey_completion_model", "visit_rejection_model", "brand_platform_share", "visit_validation_summary",
+    "panel_cohort_retention", "same_panel_brand_growth", "brand_shared_visitors", "respondent_panel_weights",
+    "brand_visit_forecast", "survey_last_visit", "clean_visits_build", "monthly_shard_report",
 ]
 # Counted up when a report changes, so that results of the old one are not taken for the new one's.
-VERSION = 2
+VERSION = 3
 
 
 class QuestionSet:

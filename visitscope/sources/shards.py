@@ -38,8 +38,8 @@ def _months(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_months(spark: SparkSession, target: str, schema: T.StructType, month: str, months: list | None = None,
-                quarantined: bool = False) -> DataFrame:
-    """The current rows of a month-split table, or its quarantined ones, with their declared types.
+                quarantined: bool | None = False) -> DataFrame:
+    """The current rows of a month-split table, its quarantined ones, or (None) both, with their declared types.
 
     With ``months`` (dates) only the parts of those months are read.
     """
@@ -58,7 +58,9 @@ def read_months(spark: SparkSession, target: str, schema: T.StructType, month: s
         if None in own:
             inside = inside | F.col(month).isNull()
         rows = spark.read.schema(stored).parquet(f"{target}/{load}")
-        parts.append(rows.where(inside & (F.col("quarantined") == quarantined)).select(columns))
+        if quarantined is not None:
+            inside = inside & (F.col("quarantined") == quarantined)
+        parts.append(rows.where(inside).select(columns))
     empty = spark.createDataFrame([], T.StructType([*fields, T.StructField(month, T.DateType())]))
     return reduce(DataFrame.unionByName, parts) if parts else empty
 
