@@ -14,7 +14,7 @@ uses that is the order of the corpus itself, in which equal strings are neighbou
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -126,7 +126,12 @@ def cut_spans(text: bytes, begins: list[int], ends: list[int]) -> tuple[bytes, i
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text", with_text: bool = True
+    docs: DataFrame,
+    length: int = 200,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    with_text: bool = True,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also begins anywhere else.
 
@@ -136,10 +141,13 @@ def remove_repeats(
 
     Returns one row per input row: doc_id, n_bytes, n_removed, n_spans (runs of removed bytes),
     kept_sha256 and, unless ``with_text`` is false, text (what is left; a character cut in two is
-    dropped).  Other input columns are ignored.
+    dropped), then the input columns named in ``carried``, as they are.  Other input columns are ignored.
     """
     sc = docs.sparkSession.sparkContext
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *carried
+    )
+    carried_schema = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in carried)
     rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
 
     def triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,17 +274,18 @@ def remove_repeats(
             names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
             if with_text:
                 columns, names = [*columns, pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string())], [*names, "text"]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            yield pa.RecordBatch.from_arrays([*columns, *(batch[c] for c in carried)], names=[*names, *carried])
 
     def cut_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rest = batch.filter(pa.array(~touched.value.might_contain(batch["row"].to_numpy())))
             none = pa.nulls(len(rest), pa.list_(pa.int64()))
-            columns = [rest["doc_id"], rest["text"], none, none]
-            yield from cut(iter([pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "begins", "ends"])]))
+            columns = [rest["doc_id"], rest["text"], none, none, *(rest[c] for c in carried)]
+            yield from cut(iter([pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "begins", "ends", *carried])]))
 
-    shortened = rows.mapInArrow(losing, "doc_id long, text string, row long").join(removed, "row", "left")
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", text string" * with_text
+    whole = rows.select("doc_id", "text", "row", *carried)
+    shortened = whole.mapInArrow(losing, "doc_id long, text string, row long" + carried_schema).join(removed, "row", "left")
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", text string" * with_text + carried_schema
     return rows.mapInArrow(cut_whole, schema).union(
-        shortened.select("doc_id", "text", "begins", "ends").mapInArrow(cut, schema)
+        shortened.select("doc_id", "text", "begins", "ends", *carried).mapInArrow(cut, schema)
     )
