@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -120,7 +120,7 @@ def featurize(docs: DataFrame, lexicon: dict[str, float], keep: list[str]) -> Da
                 found = pa.array(list(reader.read(rows["text"])), pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([*[rows[c] for c in keep], found], names=[*keep, "features"])
 
-    rows = docs.select(*keep, "text")
+    rows = docs.select(*dict.fromkeys([*keep, "text"]))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*keep).schema)
     return rows.mapInArrow(run, f"{schema}, features array<double>")
 
@@ -179,6 +179,7 @@ def score_toxicity(
     depth: int = 4,
     id_col: str = "doc_id",
     text_col: str = "text",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Score every whole text of ``docs`` with a model learned from ``labels`` (doc_id, label 0 or 1).
 
@@ -188,9 +189,10 @@ def score_toxicity(
     every score is the share of toxic labels (0 without any).  Null and empty texts are scored like others;
     repeated rows get equal scores.
 
-    Columns: doc_id, score (0 to 1), predicted (1 from ``threshold`` on).  Other columns are ignored.
+    Columns: doc_id, score (0 to 1), predicted (1 from ``threshold`` on), then those named in ``carried``, as
+    they are, where ``text`` is the text scored.  Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *[c for c in carried if c != "text"])
     known = (
         labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
         .groupBy("doc_id")
@@ -207,7 +209,7 @@ def score_toxicity(
     if any(parts[p].share in (0.0, 1.0) if p in parts else True for p in range(3)):
         n = sum(r.n for r in parts.values())
         flat = F.lit(sum(r.share * r.n for r in parts.values()) / n if n else 0.0)
-        return rows.select("doc_id", flat.alias("score"), (flat >= threshold).cast("int").alias("predicted"))
+        return rows.select("doc_id", flat.alias("score"), (flat >= threshold).cast("int").alias("predicted"), *carried)
 
     lexicon = learn_lexicon(examples.where("part = 0"))
     seen = (
@@ -220,7 +222,7 @@ def score_toxicity(
     margin = vector_to_array("rawPrediction")[1]
     judged = trees_model.transform(seen.where("part = 2")).select(F.col("label").cast("double"), margin.alias("margin"))
     curve = IsotonicRegression(featuresCol="margin", labelCol="label").fit(judged)
-    vectors = featurize(rows, lexicon, ["doc_id"]).select("doc_id", array_to_vector("features").alias("features"))
-    scored = curve.transform(trees_model.transform(vectors).select("doc_id", margin.alias("margin")))
+    vectors = featurize(rows, lexicon, ["doc_id", *carried]).select("doc_id", *carried, array_to_vector("features").alias("features"))
+    scored = curve.transform(trees_model.transform(vectors).select("doc_id", *carried, margin.alias("margin")))
     score = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(1.0))
-    return scored.select("doc_id", score.alias("score"), (score >= threshold).cast("int").alias("predicted"))
+    return scored.select("doc_id", score.alias("score"), (score >= threshold).cast("int").alias("predicted"), *carried)
