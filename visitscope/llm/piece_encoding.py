@@ -84,8 +84,6 @@ class PieceModel:
 
     def learn(self, words: list[str]) -> None:
         """Encode new words in sorted order, keeping the states of beginnings they share."""
-        if len(self.known) > self.most_words:
-            self.known = {}
         if len(self.fitting) > 2 * self.most_words:
             self.fitting = {}
         last, ids, previous = [""], [[]], ""
@@ -115,6 +113,8 @@ class PieceModel:
             pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
         ).dictionary_encode()
         words = [w.replace(" ", MARK) for w in pieces.dictionary.to_pylist()]
+        if len(self.known) > self.most_words:  # before looking words up, so that none of this call is forgotten
+            self.known = {}
         self.learn([w for w in words if w not in self.known])
         found = [self.known[w] for w in words]
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
