@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from visitscope.llm import exact_dedup, jaccard_join, packing, piece_encoding, preference, repeated_text, token_store
-from visitscope.llm import toxicity, url_filter
+from visitscope.llm import text_ids, toxicity, url_filter
 from visitscope.llm.components import connected_components
 from visitscope.llm.nearest_neighbours import cosine_neighbours
 
@@ -38,7 +38,8 @@ def corpus() -> list[tuple[int | None, str | None]]:
         rows.append((i, " ".join(edited)))
     rows += [(i, f"{words(rng, 30)} {passage} {words(rng, 30)}") for i in range(40, 50)]
     rows += [(50, None), (51, ""), (52, " \n\t "), (53, "one two"), (54, "One TWO"), (55, "a" * 500), (56, base.upper()), (57, base)]
-    return [*rows, (58, "日本語 " * 90), (59, words(rng, 9000))]
+    special = "A special token,<|endoftext|>written out <|endoftext|> and <|ENDOFTEXT|> which is none"
+    return [*rows, (58, "日本語 " * 90), (59, words(rng, 9000)), (60, special)]
 
 
 @pytest.fixture(scope="module")
@@ -144,6 +145,33 @@ def test_token_store_round_trip(spark, docs, scratch):
         before += len(ids)
 
 
+@needs_tokenizers
+def test_token_store_returns_every_row_that_shares_or_lacks_an_id(spark, scratch):
+    rows = [(1, "one two"), (1, "three"), (1, "one two"), (None, "four"), (None, None), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    path, store = os.path.join(TOKENIZERS, "word_bpe_49k.json"), f"{scratch}/store"
+    token_store.write_store(docs, store, path, end_id=1)
+    found = token_store.read_documents(spark, store, docs).union(token_store.read_unkeyed(spark, store)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 1), (0, 2), (1, 2), (1, 3), (1, 3), (2, 1)]
+    spans = sorted((r.start, r.start + r.n_tokens) for r in found)
+    assert [a for a, _ in spans] == [0, *[b for _, b in spans[:-1]]]
+
+
+@needs_tokenizers
+def test_encoders_forget_words_without_losing_any():
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    pieces, words_file = os.path.join(TOKENIZERS, "piece_bpe_32k.model"), os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    known, coder = piece_encoding.PieceModel(pieces, most_words=50), text_ids.WordEncoder(words_file, max_words=50)
+    library, tokenizer = SentencePieceProcessor(model_file=pieces), Tokenizer.from_file(words_file)
+    texts = [t or "" for _, t in corpus()]
+    for at in range(0, len(texts), 7):
+        some = texts[at : at + 7]
+        assert known.encode(pa.array(some))[0].tolist() == [i for t in some for i in library.encode(t)]
+        assert coder.encode(pa.array(some))[0].tolist() == [i for t in some for i in tokenizer.encode(t, add_special_tokens=False).ids]
+
+
 @needs_tokenizers
 def test_packing_covers_every_id_once_with_little_padding(docs, empty):
     from tokenizers import Tokenizer

@@ -56,10 +56,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents as token-id files, then read every one back by its key."""
+    """Write all documents as token-id files, then read every one back, by its key where it has one of its own."""
     docs, store = read(spark, folder, "documents"), new_folder(spark, "token-store")
     token_store.write_store(docs, store, tokenizer_file("word_bpe_49k.json"), end_id=1)
-    return token_store.read_documents(spark, store, docs, with_ids=False)
+    keyed = token_store.read_documents(spark, store, docs, with_ids=False)
+    return keyed.union(token_store.read_unkeyed(spark, store, with_ids=False))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

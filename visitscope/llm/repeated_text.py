@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitscope.llm.bloom import build_bloom
+from visitscope.llm.byte_hashes import BASE, BYTE_VALUES
 from visitscope.llm.key_index import mix
-from visitscope.llm.shingles import BASE, BYTE_VALUES
 from visitscope.llm.text_ids import gather, text_bytes, text_slices
 
 #: Bytes of text parsed, and of phrases sorted, at a time.

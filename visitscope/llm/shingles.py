@@ -5,20 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+from visitscope.llm.byte_hashes import BASE, span_hashes
 from visitscope.llm.key_index import mix
 from visitscope.llm.text_ids import WHITE, text_bytes
 
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 2**64)
-BYTE_VALUES = mix(np.arange(256), 11)
-
-
-def powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n - 1, modulo 2**64."""
-    out = np.full(n, base, dtype=np.uint64)
-    out[:1] = 1
-    return np.cumprod(out)
-
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word, A-Z lower-cased, and the number of the text it is in.
@@ -34,9 +24,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     end[:-1] &= ~letter[1:]
     end[first[1:] - 1] = letter[first[1:] - 1]
     begins, ends = np.flatnonzero(begin), np.flatnonzero(end) + 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[lower] * powers(BASE, len(lower)))])
-    hashes = (sums[ends] - sums[begins]) * powers(INVERSE, len(lower) + 1)[begins]
-    return mix(hashes + (ends - begins).astype(np.uint64), 12), np.searchsorted(offsets, begins, side="right") - 1
+    return span_hashes(lower, begins, ends), np.searchsorted(offsets, begins, side="right") - 1
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,8 +2,7 @@
 
 Tokenizers that split on white space and between letters and marks before merging give a text the ids of
 its words in order.  A text is cut before each run of white space and before marks that follow a letter,
-equal pieces are found with Arrow's dictionary encoding, and only pieces not seen before go to the
-tokenizer.
+equal pieces are found by their hashes, and only pieces not seen before go to the tokenizer.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from visitscope.llm.byte_hashes import piece_keys
+
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 LETTER = np.zeros(256, dtype=bool)
@@ -61,53 +62,71 @@ def all_places(end: int, *places: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizers file, remembering up to ``max_words`` pieces between calls."""
+    """Encodes texts as a tokenizers file does, remembering up to ``max_words`` pieces between calls.
+
+    A text in which a special token of the file is written out is encoded whole, so the token gets its own id.
+    """
 
     def __init__(self, path: str, max_words: int = 1_500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # special tokens written in a text are ordinary text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_words = max_words
         self.forget()
 
     def forget(self) -> None:
-        self.words = pa.array([], pa.large_binary())
+        #: Of every known piece, in order of the first: its two hashes, and where its ids are.
+        self.known = np.zeros((4, 0), dtype=np.uint64)
         self.ids = np.zeros(0, dtype=np.uint32)
-        self.starts = np.zeros(0, dtype=np.int64)
-        self.sizes = np.zeros(0, dtype=np.int64)
-
-    def learn(self, words: pa.Array) -> None:
-        found, texts = [], words.cast(pa.large_string())
-        for at in range(0, len(texts), 20_000):  # the tokenizer's own results are many times larger than the ids
-            some = self.tokenizer.encode_batch(texts.slice(at, 20_000).to_pylist(), add_special_tokens=False)
-            found.extend(e.ids for e in some)
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum()))])
-        self.words = pa.concat_arrays([self.words, words])
+
+    def learn(self, keys: tuple[np.ndarray, np.ndarray], words: list[str]) -> None:
+        sizes, ids = [], [self.ids]
+        for at in range(0, len(words), 20_000):  # the tokenizer's own results are many times larger than the ids
+            found = [e.ids for e in self.tokenizer.encode_batch(words[at : at + 20_000], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes[-1].sum())))
+        size = np.concatenate(sizes)
+        rows = np.stack([*keys, *(x.astype(np.uint64) for x in (len(self.ids) + np.cumsum(size) - size, size))])
+        self.known = np.insert(self.known, np.searchsorted(self.known[0], keys[0]), rows, axis=1)
+        self.ids = np.concatenate(ids)
+
+    def find(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each piece is among the known ones, and whether it is."""
+        at = np.minimum(np.searchsorted(self.known[0], first), max(0, self.known.shape[1] - 1))
+        if not self.known.shape[1]:
+            return at, np.zeros(len(first), dtype=bool)
+        return at, (self.known[0][at] == first) & (self.known[1][at] == second)
+
+    def whole(self, texts: pa.Array) -> np.ndarray:
+        """Which texts hold a special token."""
+        found = np.zeros(len(texts), dtype=bool)
+        for token in self.special:
+            found |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has; null counts as empty."""
         data, offsets = text_bytes(texts)
-        cuts = all_places(len(data), word_starts(data), offsets)
-        pieces = pa.Array.from_buffers(
-            pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
-        ).dictionary_encode()
-        if len(self.words) > self.max_words:
+        starts, whole = word_starts(data), self.whole(texts)
+        if whole.any():
+            starts = starts[~whole[np.searchsorted(offsets, starts, side="right") - 1]]
+        cuts = all_places(len(data), starts, offsets)
+        keys = piece_keys(data, cuts)
+        first, example, piece = np.unique(keys[0], return_index=True, return_inverse=True)
+        second = keys[1][example]
+        if self.known.shape[1] > self.max_words:
             self.forget()
-        known = pc.index_in(pieces.dictionary, value_set=self.words)
-        new = pc.is_null(known)
-        at = pc.fill_null(known, 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        unseen = new.to_numpy(zero_copy_only=False)
-        if unseen.any():
-            at[unseen] = len(self.words) + np.arange(unseen.sum())
-            self.learn(pieces.dictionary.filter(new))
-        at = at[pieces.indices.to_numpy(zero_copy_only=False)]
-        sizes = self.sizes[at]
+        known = self.find(first, second)[1]
+        if not known.all():
+            new = np.flatnonzero(~known)
+            raw = data.tobytes()
+            spans = zip(cuts[example[new]].tolist(), cuts[example[new] + 1].tolist())
+            self.learn((first[new], second[new]), [raw[a:b].decode() for a, b in spans])
+        at = self.find(first, second)[0]
+        starts, sizes = self.known[2:, at].astype(np.int64)[:, piece]
         before = np.concatenate([[0], np.cumsum(sizes)])
-        return gather(self.ids, self.starts[at], sizes), np.diff(before[np.searchsorted(cuts, offsets)])
+        return gather(self.ids, starts, sizes), np.diff(before[np.searchsorted(cuts, offsets)])
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:

@@ -52,9 +52,9 @@ def write_store(
 ) -> None:
     """Encode every text with the ``tokenizers`` file, add ``end_id``, and write a store into a new folder.
 
-    A null or empty text is ``end_id`` alone.  Rows with a null id come first and are stored but not
-    indexed; of rows that repeat an id, all are stored and the first is indexed.  Other columns are
-    ignored.  A file counts only once its task has succeeded: lost or repeated tasks leave files that no
+    A null or empty text is ``end_id`` alone.  Every row is stored.  Rows with a null id come first and are
+    not indexed; of rows that repeat an id, the first is.  ``read_unkeyed`` finds the others.  Other columns
+    are ignored.  A file counts only once its task has succeeded: lost or repeated tasks leave files that no
     table names.
     """
     width = 2 if word_encoder(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4
@@ -62,17 +62,18 @@ def write_store(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(f"{folder}/ids")
         system.create_dir(path)
-        name, at, sink = f"{uuid.uuid4().hex}.bin", 0, None
+        name, at, sink, last = f"{uuid.uuid4().hex}.bin", 0, None, None
         for batch in batches:
-            for rows in text_slices(batch, "text"):
+            for rows in text_slices(batch, "text", 4 << 20):
                 ids, sizes = with_end(*word_encoder(tokenizer).encode(rows["text"]), end_id)
                 sink = sink or system.open_output_stream(f"{path}/{name}")
                 sink.write(ids.astype(f"<u{width}").tobytes())
-                n = len(sizes)
-                yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], rows["shard"], pa.array([name] * n), pa.array(at + np.cumsum(sizes) - sizes), pa.array(sizes)],
-                    names=["doc_id", "shard", "file", "place", "size"],
-                )
+                n, keys = len(sizes), rows["doc_id"].to_pylist()
+                # Equal ids stand side by side in one partition.
+                keyed = [key is not None and key != before for key, before in zip(keys, [last, *keys])]
+                last = keys[-1]
+                columns = [rows["shard"], pa.array([name] * n), pa.array(at + np.cumsum(sizes) - sizes), pa.array(sizes), pa.array(keyed)]
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], *columns], names=["doc_id", "shard", "file", "place", "size", "keyed"])
                 at += len(ids)
         if sink:
             sink.close()
@@ -81,7 +82,7 @@ def write_store(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     entries = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(
-        write, "doc_id long, shard int, file string, place long, size long"
+        write, "doc_id long, shard int, file string, place long, size long, keyed boolean"
     )
     entries.write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
@@ -95,7 +96,6 @@ def write_store(
 
     buckets = max(1, -(-entries.count() // docs_per_bucket))
     schema = "buckets int, bucket int, levels array<int>, bits binary, prints binary, shard binary, place binary, size binary"
-    first = entries.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(F.struct("shard", "place", "size")).alias("at"))
 
     def index(key, rows):
         keys = rows["doc_id"].to_numpy()
@@ -110,7 +110,7 @@ def write_store(
         return pa.table([pa.array([x], kind) for x, kind in zip(row, kinds)], names=names)
 
     (
-        first.select("doc_id", "at.*", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int").alias("bucket"))
+        entries.where("keyed").select("doc_id", "shard", "place", "size", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int").alias("bucket"))
         .groupBy("bucket")
         .applyInArrow(index, schema)
         .write.parquet(f"{folder}/index")
@@ -150,6 +150,21 @@ def read_documents(spark: SparkSession, folder: str, keys: DataFrame, id_col: st
         .applyInArrow(locate, "doc_id long, shard long, place long, size long")
     )
 
+    return read_places(spark, folder, places, with_ids)
+
+
+def read_unkeyed(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """The documents that no key finds, stored without an id or after another with their id.
+
+    Columns are those of ``read_documents``.
+    """
+    entries = spark.read.parquet(f"{folder}/entries").where("NOT keyed")
+    return read_places(spark, folder, entries.select("doc_id", F.col("shard").cast("long").alias("shard"), "place", "size"), with_ids)
+
+
+def read_places(spark: SparkSession, folder: str, places: DataFrame, with_ids: bool) -> DataFrame:
+    """The documents at ``places`` (doc_id, shard, place, size)."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
