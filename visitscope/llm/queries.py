@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from visitscope.llm import (
     exact_dedup,
     jaccard_join,
+    merkle,
     packing,
     piece_encoding,
     repeated_text,
@@ -105,3 +106,17 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every document, and whether decoding them gives its text back."""
     docs, model = read(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model")
     return piece_encoding.encode_and_check(docs, model)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf and proof in a Merkle tree, tried on a copy in which every fifth text is lower-cased."""
+    docs = read(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    copy = F.when(altered, merkle.record_digest(*fields, exact_dedup.ascii_lower(F.col("text"))))
+    rows = docs.select("doc_id", "source", merkle.record_digest(*fields, F.col("text")).alias("leaf"), copy.alias("copy"))
+    proofs = merkle.build_manifest(rows, carried=["copy"])
+    folded = proofs.withColumn("folded_root", merkle.fold_path(F.coalesce("copy", "leaf"), F.col("path")))
+    verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))
+    proof = merkle.path_digest(F.col("path")).alias("proof_sha256")
+    return folded.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", verified.alias("verified"))
