@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from visitscope.llm import (
     exact_dedup,
     jaccard_join,
+    lexical_search,
     merkle,
     packing,
     piece_encoding,
@@ -120,3 +121,8 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))
     proof = merkle.path_digest(F.col("path")).alias("proof_sha256")
     return folded.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", verified.alias("verified"))
+
+
+def item_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find test questions in training data."""
+    return lexical_search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
