@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from visitscope.llm import (
     exact_dedup,
+    grid_join,
     jaccard_join,
     lexical_search,
     merkle,
@@ -126,3 +127,9 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def item_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best, to find test questions in training data."""
     return lexical_search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with the number of others alike to 0.9, its group, and whether it stays for the group."""
+    found = grid_join.linked_vectors(read(spark, folder, "embeddings"), new_folder(spark, "vector-blocks"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
