@@ -45,3 +45,45 @@ def piece_keys(data: np.ndarray, cuts: np.ndarray, long: int = 100) -> tuple[np.
         digest = np.frombuffer(hashlib.blake2b(data[begins[at] : ends[at]], digest_size=16).digest(), dtype=np.uint64)
         keys[0][at], keys[1][at] = digest
     return keys
+
+
+class PieceTable:
+    """Two numbers for every piece seen, remembered in 32 bytes each, for up to ``most`` pieces between calls."""
+
+    def __init__(self, most: int):
+        self.most = most
+        self.forget()
+
+    def forget(self) -> None:
+        #: In order of the first: two hashes of each piece, then its numbers.
+        self.known = np.zeros((4, 0), dtype=np.uint64)
+
+    @property
+    def full(self) -> bool:
+        return self.known.shape[1] > self.most
+
+    def find(self, keys: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of each piece, and whether it is known."""
+        size = self.known.shape[1]
+        if not size:
+            return np.zeros((2, len(keys[0])), dtype=np.uint64), np.zeros(len(keys[0]), dtype=bool)
+        at = np.minimum(np.searchsorted(self.known[0], keys[0]), size - 1)
+        return self.known[2:, at], (self.known[0][at] == keys[0]) & (self.known[1][at] == keys[1])
+
+    def add(self, keys: tuple[np.ndarray, np.ndarray], numbers: tuple[np.ndarray, np.ndarray]) -> None:
+        """Remember new pieces, given in order of their first hash."""
+        rows = np.stack([*keys, *(n.astype(np.uint64) for n in numbers)])
+        self.known = np.insert(self.known, np.searchsorted(self.known[0], keys[0]), rows, axis=1)
+
+
+def distinct_pieces(data: np.ndarray, cuts: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray, np.ndarray]:
+    """The keys of the distinct pieces between ``cuts``, one place of each, and which of them every piece is."""
+    first, second = piece_keys(data, cuts)
+    first, example, piece = np.unique(first, return_index=True, return_inverse=True)
+    return (first, second[example]), example, piece
+
+
+def piece_bytes(data: np.ndarray, cuts: np.ndarray, at: np.ndarray) -> list[bytes]:
+    """The bytes of the pieces with the numbers ``at``."""
+    raw = data.tobytes()
+    return [raw[a:b] for a, b in zip(cuts[at].tolist(), cuts[at + 1].tolist())]

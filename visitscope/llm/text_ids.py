@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from visitscope.llm.byte_hashes import piece_keys
+from visitscope.llm.byte_hashes import PieceTable, distinct_pieces, piece_bytes
 
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -72,13 +72,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.max_words = max_words
-        self.forget()
-
-    def forget(self) -> None:
-        #: Of every known piece, in order of the first: its two hashes, and where its ids are.
-        self.known = np.zeros((4, 0), dtype=np.uint64)
-        self.ids = np.zeros(0, dtype=np.uint32)
+        self.known, self.ids = PieceTable(max_words), np.zeros(0, dtype=np.uint32)
 
     def learn(self, keys: tuple[np.ndarray, np.ndarray], words: list[str]) -> None:
         sizes, ids = [], [self.ids]
@@ -87,17 +81,9 @@ class WordEncoder:
             sizes.append(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
             ids.append(np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes[-1].sum())))
         size = np.concatenate(sizes)
-        rows = np.stack([*keys, *(x.astype(np.uint64) for x in (len(self.ids) + np.cumsum(size) - size, size))])
-        self.known = np.insert(self.known, np.searchsorted(self.known[0], keys[0]), rows, axis=1)
+        self.known.add(keys, (len(self.ids) + np.cumsum(size) - size, size))
         self.ids = np.concatenate(ids)
 
-    def find(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each piece is among the known ones, and whether it is."""
-        at = np.minimum(np.searchsorted(self.known[0], first), max(0, self.known.shape[1] - 1))
-        if not self.known.shape[1]:
-            return at, np.zeros(len(first), dtype=bool)
-        return at, (self.known[0][at] == first) & (self.known[1][at] == second)
-
     def whole(self, texts: pa.Array) -> np.ndarray:
         """Which texts hold a special token."""
         found = np.zeros(len(texts), dtype=bool)
@@ -112,19 +98,14 @@ class WordEncoder:
         if whole.any():
             starts = starts[~whole[np.searchsorted(offsets, starts, side="right") - 1]]
         cuts = all_places(len(data), starts, offsets)
-        keys = piece_keys(data, cuts)
-        first, example, piece = np.unique(keys[0], return_index=True, return_inverse=True)
-        second = keys[1][example]
-        if self.known.shape[1] > self.max_words:
-            self.forget()
-        known = self.find(first, second)[1]
-        if not known.all():
-            new = np.flatnonzero(~known)
-            raw = data.tobytes()
-            spans = zip(cuts[example[new]].tolist(), cuts[example[new] + 1].tolist())
-            self.learn((first[new], second[new]), [raw[a:b].decode() for a, b in spans])
-        at = self.find(first, second)[0]
-        starts, sizes = self.known[2:, at].astype(np.int64)[:, piece]
+        keys, example, piece = distinct_pieces(data, cuts)
+        if self.known.full:
+            self.known.forget()
+            self.ids = self.ids[:0]
+        new = ~self.known.find(keys)[1]
+        if new.any():
+            self.learn((keys[0][new], keys[1][new]), [w.decode() for w in piece_bytes(data, cuts, example[new])])
+        starts, sizes = self.known.find(keys)[0].astype(np.int64)[:, piece]
         before = np.concatenate([[0], np.cumsum(sizes)])
         return gather(self.ids, starts, sizes), np.diff(before[np.searchsorted(cuts, offsets)])
 

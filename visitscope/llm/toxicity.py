@@ -20,6 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitscope.llm.byte_hashes import PieceTable, distinct_pieces, piece_bytes
 from visitscope.llm.text_ids import all_places, text_bytes, text_slices, word_starts
 
 #: Second-person pronouns of English, French, German and Spanish.
@@ -53,18 +54,14 @@ class FeatureReader:
     """Computes the features of whole texts, judging every distinct word once."""
 
     def __init__(self, lexicon: dict[str, float], most_words: int = 1_000_000):
-        self.lexicon, self.most_words, self.judged = lexicon, most_words, {}
-
-    def judge(self, piece: bytes) -> tuple[float, bool, bool, bool]:
-        """Of one word: its lexicon weight, and whether it is second person, all capitals, or disguised."""
-        found = self.judged.get(piece)
-        if found is None:
-            raw = piece.decode("utf-8", "replace")
-            word, disguised = plain(raw)
-            weight = max((self.lexicon.get(s, 0.0) for s in stems(word)), default=0.0)
-            found = (weight, word in SECOND_PERSON, len(word) > 1 and raw.isupper(), disguised and weight > 0)
-            self.judged[piece] = found
-        return found
+        self.lexicon, self.judged = lexicon, PieceTable(most_words)
+
+    def judge(self, piece: bytes) -> tuple[float, int]:
+        """Of one word: its lexicon weight, and as bits whether it is second person, all capitals, or disguised."""
+        raw = piece.decode("utf-8", "replace")
+        word, disguised = plain(raw)
+        weight = max((self.lexicon.get(s, 0.0) for s in stems(word)), default=0.0)
+        return weight, (word in SECOND_PERSON) + 2 * (len(word) > 1 and raw.isupper()) + 4 * (disguised and weight > 0)
 
     def read(self, texts: pa.Array) -> np.ndarray:
         """One row of features per text; a null or empty text has zeros only."""
@@ -73,13 +70,16 @@ class FeatureReader:
         if not len(data):
             return np.zeros((docs, 11))
         cuts = all_places(len(data), word_starts(data), offsets)
-        pieces = pa.Array.from_buffers(
-            pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
-        ).dictionary_encode()
-        if len(self.judged) > self.most_words:
-            self.judged = {}
-        judged = np.array([self.judge(p) for p in pieces.dictionary.to_pylist()], dtype=np.float64)
-        weight, you, shouting, disguised = judged[pieces.indices.to_numpy(zero_copy_only=False)].T
+        keys, example, piece = distinct_pieces(data, cuts)
+        if self.judged.full:
+            self.judged.forget()
+        new = ~self.judged.find(keys)[1]
+        if new.any():
+            weights, marks = zip(*map(self.judge, piece_bytes(data, cuts, example[new])))
+            self.judged.add((keys[0][new], keys[1][new]), (np.array(weights, dtype=np.float64).view(np.uint64), np.array(marks)))
+        weight, marks = self.judged.find(keys)[0][:, piece]
+        weight = weight.view(np.float64)
+        you, shouting, disguised = ((marks >> np.uint64(i) & np.uint64(1)).astype(np.float64) for i in range(3))
         doc = np.searchsorted(offsets, cuts[:-1], side="right") - 1
         total = lambda values: np.bincount(doc, weights=values, minlength=docs)
 
