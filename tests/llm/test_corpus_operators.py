@@ -88,7 +88,7 @@ def test_repeated_bytes_match_brute_force(docs, empty):
 
 def test_crowded_triggers_give_the_same_spans(docs, monkeypatch):
     usual = repeated_text.remove_repeats(docs, length=60).collect()
-    monkeypatch.setattr(repeated_text, "CROWDED", 5)
+    monkeypatch.setattr(repeated_text, "DICTIONARY", 400)
     assert sorted(map(tuple, repeated_text.remove_repeats(docs, length=60).collect())) == sorted(map(tuple, usual))
 
 

@@ -18,18 +18,23 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitscope.llm.bloom import build_bloom
-from visitscope.llm.byte_hashes import BASE, BYTE_VALUES
+from visitscope.llm.byte_hashes import BASE, BYTE_VALUES, OTHER_VALUES, span_hashes
 from visitscope.llm.key_index import mix
 from visitscope.llm.text_ids import gather, text_bytes, text_slices
 
-#: Bytes of text parsed, and of phrases sorted, at a time.
-PARSED, SORTED = 2 << 20, 2 << 20
-#: Triggers used more often have their strings counted by Spark instead of sorted in one task.
-CROWDED = 20_000
+#: Bytes of text parsed, and of phrases sorted, at a time; both fit in a processor's cache.
+PARSED, SORTED = 1 << 16, 1 << 18
+#: Bits for a place among the phrases sorted at a time.
+PLACE_BITS = 21
+#: A trigger with more bytes of distinct phrases has its strings counted by Spark instead of sorted in one task.
+DICTIONARY = 1_750_000
+#: Phrases that a task remembers having sent.
+SENT = 300_000
 
 
 def rolling_hash(data: np.ndarray, width: int) -> np.ndarray:
@@ -58,49 +63,63 @@ def smallest_within(values: np.ndarray, reach: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (reach - step)], values[reach - step :])
 
 
-def parse(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The phrases of the texts: the hash at each trigger, the first string belonging to it, and how many.
+def parse(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The phrases of the texts: the hash of each trigger, the first string belonging to it, how many, and
+    in how many places the trigger was met.
 
     Strings are counted by the place where they begin, and all have ``length`` bytes within one text.
+    Neighbouring strings whose triggers have the same hash are one phrase, also where a text repeats itself.
     """
-    key = max(1, length // 5)
-    found = []
-    for low in range(0, len(data) - length + 1, PARSED):
-        part = data[low : low + PARSED + length - 1]
-        hashes = rolling_hash(part, key)
-        places = np.arange(len(hashes), dtype=np.uint64)
-        trigger = smallest_within((hashes & np.uint64(0xFFFFFFFFFF000000)) | places, length - key + 1) & np.uint64(0xFFFFFF)
-        begins = np.arange(low, low + len(trigger))
-        doc = np.searchsorted(offsets, begins, side="right")
-        inside = np.flatnonzero(begins + length <= offsets[doc])
-        if not len(inside):
-            continue
-        trigger, doc = trigger[inside].astype(np.int64), doc[inside]
-        new = np.flatnonzero(np.diff(trigger, prepend=-1) | np.diff(doc, prepend=-1))
-        found.append((hashes[trigger[new]], inside[new] + low, np.diff(new, append=len(trigger))))
-    if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return tuple(np.concatenate(x) for x in zip(*found))
+    key, count = max(1, length // 5), max(0, len(data) - length + 1)
+    trigger, place = np.zeros(count, dtype=np.uint64), np.zeros(count, dtype=np.int64)
+    for low in range(0, count, PARSED):
+        hashes = rolling_hash(data[low : low + PARSED + length - 1], key)
+        marked = (hashes & np.uint64(0xFFFFFFFFFF000000)) | np.arange(len(hashes), dtype=np.uint64)
+        found = (smallest_within(marked, length - key + 1) & np.uint64(0xFFFFFF)).astype(np.int64)
+        trigger[low : low + len(found)] = hashes[found]
+        place[low : low + len(found)] = found + low
+    # Strings may not run past the end of their text.
+    edges = np.zeros(len(data) + 1, dtype=np.int8)
+    filled = np.diff(offsets) > 0
+    np.add.at(edges, np.maximum(offsets[:-1], offsets[1:] - length + 1)[filled], 1)
+    np.add.at(edges, offsets[1:][filled], -1)
+    inside = np.cumsum(edges, dtype=np.int8)[:count] == 0
+    other = np.ones(count + 1, dtype=bool)
+    other[1:-1] = (trigger[1:] != trigger[:-1]) | ~inside[1:] | ~inside[:-1]
+    first, last = np.flatnonzero(inside & other[:-1]), np.flatnonzero(inside & other[1:])
+    moved = np.zeros(count + 1, dtype=np.int64)
+    np.cumsum(place[1:] != place[:-1], out=moved[1:count])
+    return trigger[first], first, last - first + 1, moved[last] - moved[first] + 1
+
+
+def ranks(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The rank of every key, equal ones the same.  Keys are below 2**43, and there are at most 2**21 of them."""
+    order = np.sort((keys << np.uint64(PLACE_BITS)) | places)
+    at = (order & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+    order >>= np.uint64(PLACE_BITS)
+    new = np.zeros(len(order), dtype=np.uint64)
+    new[1:] = order[1:] != order[:-1]
+    out = np.empty_like(new)
+    out[at] = np.cumsum(new)
+    return out
 
 
 def repeated_begins(bodies: list[bytes], uses: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of places in the phrases where a string used more than once begins: phrase, from, to."""
     data = np.frombuffer(b"".join(bodies), dtype=np.uint8)
     sizes = np.fromiter(map(len, bodies), dtype=np.int64, count=len(bodies))
-    # The rank of the suffix at each place by its first 1, 2, 4 ... bytes; strings past the end of a
+    # The rank of the suffix at each place by its first 5, 10, 20 ... bytes; strings past the end of a
     # phrase are never asked for.
-    rank, step = data.astype(np.uint64), 1
+    places, step = np.arange(len(data), dtype=np.uint64), min(5, length)
+    key = np.zeros(len(data), dtype=np.uint64)
+    for i in range(step):
+        key[: len(data) - i] |= data[i:].astype(np.uint64) << np.uint64(8 * (step - 1 - i))
+    rank = ranks(key, places)
     while step < length:
         ahead = min(step, length - step)
-        pair = np.zeros(len(rank), dtype=np.uint64)
-        if step < 8 and ahead == step:
-            pair[:-ahead] = (rank[:-ahead] << np.uint64(8 * step)) | rank[ahead:]
-            rank = pair
-        else:
-            if step <= 8:
-                rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
-            pair[:-ahead] = (rank[:-ahead] << np.uint64(32)) | rank[ahead:]
-            rank = np.unique(pair, return_inverse=True)[1].astype(np.uint64)
+        key = rank << np.uint64(PLACE_BITS)
+        key[:-ahead] |= rank[ahead:]
+        rank = ranks(key, places)
         step += ahead
     counts = sizes - length + 1
     begins = gather(np.arange(len(data)), np.cumsum(sizes) - sizes, counts)
@@ -153,22 +172,20 @@ def remove_repeats(
     def triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in text_slices(batch, "text"):
-                trigger, n = np.unique(parse(*text_bytes(some["text"]), length)[0], return_counts=True)
+                found, _, _, places = parse(*text_bytes(some["text"]), length)
+                trigger, at = np.unique(found, return_inverse=True)
+                n = np.bincount(at, weights=places, minlength=len(trigger)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(trigger.view(np.int64)), pa.array(n)], names=["trigger", "n"])
 
     uses = rows.select("text").mapInArrow(triggers, "trigger long, n long").groupBy("trigger").agg(F.sum("n").alias("n"))
     repeated = uses.where("n > 1").checkpoint()
     known = sc.broadcast(build_bloom(repeated, "trigger"))
-    crowded = repeated.where(F.col("n") > CROWDED)
-    busy = None if crowded.isEmpty() else sc.broadcast(build_bloom(crowded, "trigger"))
 
-    def phrases(some: pa.RecordBatch, crowd: bool) -> tuple[np.ndarray, ...]:
-        """Phrases worth comparing: trigger, row number, place in the text, and the bytes."""
+    def phrases(some: pa.RecordBatch, wanted) -> tuple[np.ndarray, ...]:
+        """Phrases of the ``wanted`` triggers: trigger, row number, place in the text, and the bytes."""
         data, offsets = text_bytes(some["text"])
-        trigger, begin, count = parse(data, offsets, length)
-        keep = known.value.might_contain(trigger)
-        if busy:
-            keep &= busy.value.might_contain(trigger) == crowd
+        trigger, begin, count, _ = parse(data, offsets, length)
+        keep = wanted.value.might_contain(trigger)
         trigger, begin, size = trigger[keep], begin[keep], count[keep] + length - 1
         doc = np.searchsorted(offsets, begin, side="right") - 1
         ends = np.concatenate([[0], np.cumsum(size)])
@@ -178,56 +195,78 @@ def remove_repeats(
         return trigger.view(np.int64), doc, begin - offsets[doc], body
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[int, int] = {}
         for batch in batches:
-            for some in text_slices(batch, "text", PARSED):
-                trigger, _, _, body = phrases(some, False)
+            for some in text_slices(batch, "text"):
+                trigger, _, _, body = phrases(some, known)
                 body = body.dictionary_encode()
-                code = body.indices.to_numpy(zero_copy_only=False)
-                _, first, n = np.unique(code, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(trigger[first]), body.dictionary.cast(pa.binary()), pa.array(n)], names=["trigger", "body", "n"]
-                )
-
-    def occurrences(crowd: bool) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for some in text_slices(batch, "text", PARSED):
-                    trigger, doc, place, body = phrases(some, crowd)
-                    columns = [pa.array(trigger), some["row"].take(pa.array(doc)), pa.array(place), body.cast(pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, names=["trigger", "row", "place", "body"])
+                _, first, n = np.unique(body.indices.to_numpy(zero_copy_only=False), return_index=True, return_counts=True)
+                # Two uses tell that a phrase repeats; a task need not report more of them.
+                hashes, uses = [hash(b) for b in body.dictionary.to_pylist()], n.tolist()
+                new = np.array([sent.get(h, 0) < 2 for h in hashes], dtype=bool)
+                sent = {} if len(sent) > SENT else sent
+                for h, uses_here in zip(hashes, uses):
+                    sent[h] = sent.get(h, 0) + uses_here
+                columns = [pa.array(trigger[first]), body.dictionary.cast(pa.binary()), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, names=["trigger", "body", "n"]).filter(pa.array(new))
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in text_slices(batch, "text"):
+                trigger, doc, place, body = phrases(some, known)
+                columns = [pa.array(trigger), some["row"].take(pa.array(doc)), pa.array(place), body.cast(pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["trigger", "row", "place", "body"])
+
+    def merged(rows: list[pa.RecordBatch]) -> pa.Table:
+        """Every phrase once with its uses."""
+        table = pa.Table.from_batches(rows).group_by(["trigger", "body"]).aggregate([("n", "sum")])
+        return table.select(["trigger", "body", "n_sum"]).rename_columns(["trigger", "body", "n"])
 
-        return rows.select("row", "text").mapInArrow(run, "trigger long, row long, place long, body binary")
+    def solve(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = merged(rows).combine_chunks()
+        phrase, low, high = repeated_begins(table["body"].to_pylist(), table["n"].to_numpy(), length)
+        trigger, body = (table[c].combine_chunks().take(pa.array(phrase)) for c in ("trigger", "body"))
+        return pa.RecordBatch.from_arrays([trigger, body, pa.array(low), pa.array(high)], names=["trigger", "body", "low", "high"])
 
     def sort_dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def solve(tables: list[pa.RecordBatch]) -> pa.RecordBatch:
-            table = pa.Table.from_batches(tables).group_by(["trigger", "body"]).aggregate([("n", "sum")])
-            phrase, low, high = repeated_begins(table["body"].to_pylist(), table["n_sum"].to_numpy(), length)
-            some = table.select(["trigger", "body"]).take(pa.array(phrase)).combine_chunks()
-            columns = [pa.array(low), pa.array(high)]
-            return pa.RecordBatch.from_arrays(
-                [some[c].combine_chunks() if isinstance(some[c], pa.ChunkedArray) else some[c] for c in ("trigger", "body")] + columns,
-                names=["trigger", "body", "low", "high"],
-            )
-
-        held, size = [], 0
+        """The ranges of repeated strings in each phrase; a trigger with too many phrases returns its name only."""
+        waiting: list[pa.RecordBatch] = []  # of complete triggers
+        held: list[pa.RecordBatch] = []  # of the trigger being read
+        last, size, total = None, 0, 0
+
+        def close() -> Iterator[pa.RecordBatch]:
+            nonlocal waiting, held, size, total
+            if size > DICTIONARY:
+                columns = [pa.array([last]), *(pa.nulls(1, t) for t in (pa.binary(), pa.int64(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["trigger", "body", "low", "high"])
+            else:
+                waiting, total = waiting + held, total + size
+            held, size = [], 0
+            if total > SORTED:
+                yield solve(waiting)
+                waiting, total = [], 0
+
         for batch in batches:
             trigger = batch["trigger"].to_numpy()
-            groups = [0, *(np.flatnonzero(np.diff(trigger)) + 1).tolist(), len(trigger)]
-            sizes = np.concatenate([[0], np.cumsum(np.diff(np.frombuffer(batch["body"].buffers()[1], np.int32)[batch["body"].offset :][: len(batch) + 1]))])
-            begin = 0
-            for a, b in zip(groups[:-1], groups[1:]):
-                # A new trigger begins at a, unless the batch before ended with it.
-                fresh = a > 0 or not held or held[-1]["trigger"][-1].as_py() != trigger[0]
-                if fresh and size + sizes[a] - sizes[begin] > SORTED:
-                    if a > begin:
-                        held.append(batch.slice(begin, a - begin))
-                    yield solve(held)
-                    held, size, begin = [], 0, a
-            if len(batch) > begin:
-                held.append(batch.slice(begin))
-                size += int(sizes[-1] - sizes[begin])
-        if held:
-            yield solve(held)
+            ends = np.concatenate([[0], np.cumsum(pc.binary_length(batch["body"]).to_numpy().astype(np.int64))])
+            cuts = [0, *(np.flatnonzero(np.diff(trigger)) + 1).tolist(), len(trigger)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                if a == b:
+                    continue
+                if last is not None and trigger[a] != last:
+                    yield from close()
+                last = int(trigger[a])
+                if size <= DICTIONARY:
+                    held.append(batch.slice(a, b - a))
+                    size += int(ends[b] - ends[a])
+                    if size > DICTIONARY:
+                        held = merged(held).to_batches()
+                        size = sum(pc.sum(pc.binary_length(h["body"])).as_py() for h in held)
+                        held = [] if size > DICTIONARY else held
+        if last is not None:
+            yield from close()
+        if waiting:
+            yield solve(waiting)
 
     ranges = (
         rows.select("text")
@@ -236,19 +275,33 @@ def remove_repeats(
         .sortWithinPartitions("trigger")
         .mapInArrow(sort_dictionary, "trigger long, body binary, low long, high long")
         .select("trigger", F.xxhash64("body").alias("phrase"), "low", "high")
+        .checkpoint()
     )
     spans = (
-        occurrences(False)
+        rows.select("row", "text").mapInArrow(occurrences, "trigger long, row long, place long, body binary")
         .select("trigger", F.xxhash64("body").alias("phrase"), "row", "place")
-        .join(ranges, ["trigger", "phrase"])
+        .join(ranges.where("low IS NOT NULL"), ["trigger", "phrase"])
         .select("row", (F.col("place") + F.col("low")).alias("begin"), (F.col("place") + F.col("high") + length - 1).alias("end"))
     )
-    if busy:
-        strings = occurrences(True).select(
-            "row", "place", F.explode(F.sequence(F.lit(0), F.length("body") - length)).alias("i"), "body"
-        ).select("row", (F.col("place") + F.col("i")).alias("begin"), F.expr(f"unhex(md5(substring(body, i + 1, {length})))").alias("string"))
-        twice = strings.groupBy("string").count().where("count > 1").select("string")
-        spans = spans.union(strings.join(twice, "string").select("row", "begin", F.col("begin") + length))
+    crowded = ranges.where("low IS NULL").select("trigger")
+    if not crowded.isEmpty():
+        busy = sc.broadcast(build_bloom(crowded, "trigger"))
+
+        def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for some in text_slices(batch, "text"):
+                    data, offsets = text_bytes(some["text"])
+                    trigger, begin, count, _ = parse(data, offsets, length)
+                    keep = busy.value.might_contain(trigger)
+                    at = gather(np.arange(len(data)), begin[keep], count[keep])
+                    doc = np.searchsorted(offsets, at, side="right") - 1
+                    ends = [span_hashes(data, at, at + length, v).view(np.int64) for v in (BYTE_VALUES, OTHER_VALUES)]
+                    columns = [some["row"].take(pa.array(doc)), *map(pa.array, (at - offsets[doc], *ends))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["row", "begin", "h1", "h2"])
+
+        hashed = rows.select("row", "text").mapInArrow(strings, "row long, begin long, h1 long, h2 long")
+        twice = hashed.groupBy("h1", "h2").count().where("count > 1").select("h1", "h2")
+        spans = spans.union(hashed.join(twice, ["h1", "h2"]).select("row", "begin", F.col("begin") + length))
     removed = (
         spans.groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
         .select("row", F.col("spans.begin").alias("begins"), F.col("spans.end").alias("ends"))
