@@ -1,4 +1,4 @@
-"""Panel analyses: retention, growth over the same users, shared visitors, respondent weights, a short forecast.
+"""Panel analyses: retention, churn, growth over the same users, brands with common visitors, respondent weights, a forecast.
 
 Users are reduced to one row each before they are compared, with an array of months or brands whose length
 is bounded by the calendar or by the brand table.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,21 +161,70 @@ def respondent_panel_weights(user_days: DataFrame, devices: DataFrame, responses
 
 
 def brand_visit_forecast(visits: DataFrame, start: dt.date | str = dt.date(2019, 12, 30), weeks: int = 4,
-                         recent: int = 8) -> DataFrame:
+                         recent: int = 8, known: int = 52) -> DataFrame:
     """Expected visits of every known brand in each of the ``weeks`` weeks from Monday ``start``.
 
-    The forecast is the brand's mean weekly count over the ``recent`` weeks before, weeks without visits
-    counting as 0; only visits of weeks before ``start`` are used.
+    A brand keeps its share of all visits over the last ``known`` weeks, while the panel keeps its mean size
+    over the last ``recent`` weeks: few visits a week say little about a small brand, but all brands
+    together tell how large the panel is now.  Only visits of weeks before ``start`` are used.
     """
     start = as_date(start)
-    counted = F.count_if(F.col("visit_week") >= F.lit(start - dt.timedelta(weeks=recent)))
-    means = (
+    since = lambda n: F.col("visit_week") >= F.lit(start - dt.timedelta(weeks=n))
+    brands = (
         visits.where(F.col("brand").isNotNull() & (F.col("visit_week") < F.lit(start)))
         .groupBy("brand")
-        .agg((counted.cast("double") / F.lit(float(recent))).alias("visits_forecast"))
+        .agg(F.count_if(since(known)).alias("_mine"), F.count_if(since(recent)).alias("_recent"))
     )
+    panel = brands.agg(F.sum("_mine").alias("_all"), (F.sum("_recent") / F.lit(float(recent))).alias("_level"))
+    share = F.coalesce(F.try_divide(F.col("_mine").cast("double"), F.col("_all")), F.lit(0.0))
     ahead = F.array(*[F.lit(start + dt.timedelta(weeks=i)) for i in range(weeks)])
-    return means.select("brand", F.explode(ahead).alias("visit_week"), "visits_forecast")
+    return brands.crossJoin(F.broadcast(panel)).select(  # the panel is one row
+        "brand", F.explode(ahead).alias("visit_week"), (share * F.col("_level")).alias("visits_forecast")
+    )
+
+
+def user_churn_curve(user_days: DataFrame, min_days: int = 15) -> DataFrame:
+    """The share of users still active after each number of months, counting those who have not left yet.
+
+    A user with at least ``min_days`` days of data in a month is active in it; tenure runs from the first to the
+    last active month, pauses included.  Users active in the panel's latest month are still there: they count
+    among those at risk up to their tenure, but not as lost.
+    """
+    active = user_days.where(F.col("days_data") >= min_days).select("user_id", month_index("visit_month").alias("_month"))
+    users = active.groupBy("user_id").agg(F.min("_month").alias("_first"), F.max("_month").alias("_last"))
+    latest = users.agg(F.max("_last").alias("_latest"))
+    ended = users.crossJoin(F.broadcast(latest)).groupBy((F.col("_last") - F.col("_first") + 1).alias("tenure_months")).agg(  # one row
+        F.count(F.lit(1)).alias("_users"), F.count_if(F.col("_last") < F.col("_latest")).alias("_left")
+    )
+    # From here on there is one row per month of tenure.
+    longest = ended.agg(F.max("tenure_months").alias("_longest")).where("_longest IS NOT NULL")
+    tenures = longest.select(F.explode(F.sequence(F.lit(1).cast("long"), "_longest")).alias("tenure_months"))
+    curve = tenures.join(ended, "tenure_months", "left").na.fill(0)
+    later = Window.orderBy("tenure_months").rowsBetween(0, Window.unboundedFollowing)
+    earlier = Window.orderBy("tenure_months").rowsBetween(Window.unboundedPreceding, 0)
+    stay = 1 - F.col("left_users") / F.col("at_risk")
+    return curve.select("tenure_months", F.sum("_users").over(later).alias("at_risk"), F.col("_left").alias("left_users")).withColumn(
+        "survival", F.product(stay).over(earlier)
+    )
+
+
+def frequent_brand_sets(visits: DataFrame, brands: DataFrame, market: str = "LSR", year: int = 2019, min_share: float = 0.1,
+                        min_users: int = 20) -> DataFrame:
+    """Groups of two or more brands of one market that enough of its visitors have all been to within a year."""
+    listed = brands.where(F.col("market") == market).select("brand")
+    baskets = (
+        visits.where(in_range("visit_month", year_range(year))).join(listed, "brand", "left_semi")
+        .groupBy("user_id").agg(F.collect_set("brand").alias("brands")).select("brands").checkpoint()
+    )
+    users = baskets.count()
+    support = max(min_share, min_users / max(1, users)) * (1 - 1e-9)
+    if support > 1:
+        found = baskets.sparkSession.createDataFrame([], "items array<string>, freq long")
+    else:
+        found = FPGrowth(itemsCol="brands", minSupport=support).fit(baskets).freqItemsets
+    share = F.col("freq").cast("double") / F.lit(float(max(1, users)))
+    rows = found.where(F.size("items") > 1).select(F.array_sort("items").alias("brands"), F.col("freq").alias("users"), share.alias("share"))
+    return rows.where((F.col("users") >= min_users) & (F.col("share") >= min_share))
 
 
 # Equivalent SQL (DuckDB) for the reports above, over views named after the
@@ -217,3 +267,14 @@ SELECT s.brand, row_number() OVER (PARTITION BY s.brand ORDER BY s.n DESC, s.oth
        CAST(s.n AS DOUBLE) * (SELECT count(DISTINCT user_id) FROM seen) / (CAST(x.users AS DOUBLE) * y.users) AS lift
 FROM shared s JOIN sizes x ON x.brand = s.brand JOIN sizes y ON y.brand = s.other_brand
 QUALIFY position <= {n}"""
+
+
+USER_CHURN_CURVE_SQL = """
+WITH active AS (SELECT DISTINCT user_id, year(visit_month) * 12 + month(visit_month) AS m FROM user_days WHERE days_data >= {min_days}),
+     users AS (SELECT user_id, max(m) - min(m) + 1 AS tenure, max(m) < (SELECT max(m) FROM active) AS gone FROM active GROUP BY user_id),
+     steps AS (SELECT unnest(range(1, 1 + (SELECT max(tenure) FROM users))) AS tenure_months),
+     counted AS (SELECT tenure_months, (SELECT count(*) FROM users WHERE tenure >= tenure_months) AS at_risk,
+                        (SELECT count(*) FROM users WHERE tenure = tenure_months AND gone) AS left_users FROM steps)
+SELECT tenure_months, at_risk, left_users,
+       product(1 - left_users / at_risk) OVER (ORDER BY tenure_months) AS survival
+FROM counted"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitscope.operators import cohorts, deliveries, models, panel, quality, surveys, traffic
+from visitscope.operators import brand_levels, brand_names, cohorts, deliveries, models, panel, quality, surveys, traffic, visit_times
 from visitscope.plans import loads
 from visitscope.plans.storage import store_table, work_folder
 from visitscope.sources.schemas import VISITS
@@ -409,3 +409,33 @@ def monthly_shard_report(spark: SparkSession, folder: str, month=_NOV_2019, ques
     loads.visit_monthly_shard_load(spark, folder)
     loads.survey_monthly_shard_load(spark, folder)
     return surveys.month_report(*loads.month_tables(spark, folder, month), question, as_of)
+
+
+def visit_trips(spark: SparkSession, folder: str, gap=dt.timedelta(minutes=60)) -> DataFrame:
+    return visit_times.visit_trips(Tables(spark, folder).raw_visits, gap)
+
+
+def overlapping_visits(spark: SparkSession, folder: str) -> DataFrame:
+    return visit_times.overlapping_visits(Tables(spark, folder).raw_visits)
+
+
+def brand_name_matches(spark: SparkSession, folder: str, max_distance=2) -> DataFrame:
+    t = Tables(spark, folder)
+    return brand_names.brand_name_matches(t.visits, t.top_list, t.brands, max_distance)
+
+
+def user_churn_curve(spark: SparkSession, folder: str, min_days=15) -> DataFrame:
+    return panel.user_churn_curve(Tables(spark, folder).user_days, min_days)
+
+
+def brand_change_points(spark: SparkSession, folder: str, penalty=None) -> DataFrame:
+    return brand_levels.brand_change_points(Tables(spark, folder).visits, penalty)
+
+
+def brand_share_intervals(spark: SparkSession, folder: str, year=2019, z=1.96) -> DataFrame:
+    return brand_levels.brand_share_intervals(Tables(spark, folder).visits, year, z)
+
+
+def frequent_brand_sets(spark: SparkSession, folder: str, market="LSR", year=2019, min_share=0.1, min_users=20) -> DataFrame:
+    t = Tables(spark, folder)
+    return panel.frequent_brand_sets(t.visits, t.brands, market, year, min_share, min_users)

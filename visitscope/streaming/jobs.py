@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from visitscope.functions.answers import gender_bucket
 from visitscope.functions.clock import MICROS_PER_DAY, is_late
 from visitscope.functions.periods import month_of, resolve_as_of
-from visitscope.operators import surveys
+from visitscope.operators import surveys, visit_times
 from visitscope.plans import merges
 from visitscope.sources.schemas import RAW_VISITS
 from visitscope.streaming.sources import stream_folder, stream_table
@@ -84,6 +84,25 @@ def filtered_by_rule_stream(spark: SparkSession, folder: str, state: str | None
     )
 
 
+def visit_trips_stream(spark: SparkSession, folder: str, state: str | None = None, gap: dt.timedelta = dt.timedelta(minutes=60),
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Each user's visits grouped into outings as deliveries stream in, however late they are.
+
+    Every batch writes the outings among its own deliveries.  The report joins them with those of other
+    batches, so a late delivery can still join two outings, and the order of reading changes nothing.
+    """
+    base = stream_folder(spark, _named("visit_trips", gap), folder, state)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        parts = visit_times.merge_stays(visit_times.trip_parts(batch, gap), ["user_id"], gap)
+        _write_partial(parts, f"{base}/parts/batch_id={batch_id}")
+
+    _run(stream_table(spark, folder, "raw_visits", files_per_batch).writeStream.foreachBatch(each_batch)
+         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    schema = "user_id long, start timestamp_ntz, end timestamp_ntz, visit_ids array<long>, brands array<string>, batch_id long"
+    return visit_times.whole_trips(spark.read.schema(schema).parquet(f"{base}/parts").drop("batch_id"), gap)
+
+
 def late_rejected_deliveries(spark: SparkSession, folder: str, state: str | None = None,
                              lag: dt.timedelta = SEVEN_DAYS) -> DataFrame:
     """The late rows that ``filtered_by_rule_stream`` set aside."""
@@ -237,6 +256,10 @@ def gender_respondents_stream(spark: SparkSession, folder: str, state: str | Non
     )
 
 
+def streaming_visit_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return visit_trips_stream(spark, folder)
+
+
 def streaming_filtered_by_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected visits per arrival month and rule counted from the stream, late deliveries set aside."""
     return filtered_by_rule_stream(spark, folder)
