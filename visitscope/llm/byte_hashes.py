@@ -22,15 +22,23 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out)
 
 
-@functools.lru_cache(maxsize=4)
+#: Bytes of data for which the powers are kept; those for longer data would take too much memory.
+KEPT = 1 << 21
+
+
+@functools.cache
+def kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return powers(BASE, KEPT), powers(INVERSE, KEPT + 1)
+
+
 def running_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The powers of the base and of its inverse for data of at most ``size`` bytes."""
-    return powers(BASE, size), powers(INVERSE, size + 1)
+    """The powers of the base and of its inverse for data of ``size`` bytes."""
+    return kept_powers() if size <= KEPT else (powers(BASE, size), powers(INVERSE, size + 1))
 
 
 def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
     """A 64-bit hash of ``data[begin:end]`` for every begin and end; other ``values`` give another hash."""
-    up, down = running_powers(1 << max(21, len(data).bit_length()))
+    up, down = running_powers(len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(values[data] * up[: len(data)], out=sums[1:])
     hashes = (sums[ends] - sums[begins]) * down[begins]
