@@ -12,6 +12,8 @@ import pytest
 
 from visitscope.plans import batch
 
+#: Spark has no function that splits accents off letters, so brand names go through Python, each once.
+FOLDS_NAMES = "brand_name_matches"
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
@@ -54,7 +56,7 @@ def test_month_total_counts_both_tables_in_one_aggregate(spark, sf001):
 
 
 @pytest.mark.parametrize("name", [n for n, f in inspect.getmembers(batch, inspect.isfunction)
-                                  if f.__module__ == batch.__name__ and not n.endswith("_model")])
+                                  if f.__module__ == batch.__name__ and not n.endswith("_model") and n != FOLDS_NAMES])
 def test_reports_run_without_python_evaluation(spark, sf001, name):
     job = getattr(batch, name)
     kwargs = {"as_of": dt.date(2020, 1, 15)} if "as_of" in inspect.signature(job).parameters else {}
@@ -67,3 +69,9 @@ def test_rank_window_runs_over_the_count_histogram(spark, sf001):
     text = plan_text(batch.brand_volume_rank(spark, sf001))
     assert len(re.findall(r"^\(\d+\) Window", text, flags=re.MULTILINE)) == 1
     assert re.search(r"windowspecdefinition\(visits#\d+L DESC", text)
+
+
+def test_only_distinct_names_go_through_python(spark, sf001):
+    tree = plan_text(getattr(batch, FOLDS_NAMES)(spark, sf001)).split("\n\n")[0]
+    below = tree.split("ArrowEvalPython")[1:]
+    assert below and all(part.index("HashAggregate") < part.index("Scan parquet") for part in below)

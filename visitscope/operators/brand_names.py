@@ -25,6 +25,10 @@ def folded_names(names: pd.Series) -> pd.Series:
     return names.map(folded_name)
 
 
+# Else Spark tests the folded name for NULL at the scan, once for every visit.
+folded_names = folded_names.asNondeterministic()
+
+
 def segment(length: Column, part: Column, parts: int) -> tuple[Column, Column]:
     """Where a part of a text of some length begins, from 0, and its size; later parts take what is left over."""
     size, longer = F.floor(length / parts).cast("int"), parts - length % parts
