@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck
+from tests.rows import table
 from visitscope.functions.sqltext import render
 from visitscope.operators import cohorts, weekly
-from visitscope.plans import merges
+from visitscope.plans import batch, merges
+from visitscope.plans.storage import work_folder
 from visitscope.sources import shards
 from visitscope.sources.tables import Tables
 
@@ -129,7 +132,6 @@ def test_a_batch_resumed_after_a_later_one_loses_nothing(spark, sf001, scratch,
 def test_visit_validation_quarantines_failing_rows(spark, odd, scratch):
     from tests.compare import assert_same_rows, duck
     from visitscope.operators import quality
-    from visitscope.plans import batch
 
     failing = batch.visit_row_validation(spark, odd, quarantine=f"{scratch}/quarantine")
     assert_same_rows(failing, duck(odd), quality.VISIT_ROW_VALIDATION_SQL)
@@ -156,3 +158,25 @@ def test_duplicate_brands_warn_or_fail(spark, odd):
     with pytest.raises(quality.DuplicateKeyError):
         quality.assert_unique_brands(brands, "fail")
     assert quality.assert_unique_brands(brands.dropDuplicates(["brand"]), "fail") == 0
+
+
+def test_month_report_loads_only_changed_input(spark, odd, scratch):
+    folder = f"{scratch}/input"
+    for name in ("raw_visits", "filtered_visits", "surveys", "responses"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    stored = Path(work_folder(spark, "shards").removeprefix("file:"))
+
+    def report():
+        rows = {(r.measure, r.answer): r["count"] for r in batch.monthly_shard_report(spark, folder).collect()}
+        return rows, {p for p in stored.rglob("*") if p.is_file()}
+
+    first, files = report()
+    assert report() == (first, files)
+
+    day = dt.datetime(2019, 11, 5)
+    late = table(spark, "raw_visits", [{"visit_id": -1, "user_id": 1, "arrival_local": day, "platform": "1"}])
+    late.write.mode("append").parquet(f"{folder}/raw_visits.parquet")
+    changed, more = report()
+    assert changed["registered_visits", None] == first["registered_visits", None] + 1
+    assert not any("/surveys/" in str(p) for p in more - files)
+    assert report() == (changed, more)

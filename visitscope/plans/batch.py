@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitscope.operators import brand_levels, brand_names, cohorts, deliveries, models, panel, quality, surveys, traffic, visit_times
+from visitscope.operators import brand_flows, brand_levels, brand_names, cohorts, deliveries, models, panel, quality, surveys, traffic, visit_times
 from visitscope.plans import loads
 from visitscope.plans.storage import store_table, work_folder
 from visitscope.sources.schemas import VISITS
@@ -405,9 +405,11 @@ def clean_visits_build(spark: SparkSession, folder: str, store_folder: str | Non
 
 def monthly_shard_report(spark: SparkSession, folder: str, month=_NOV_2019, question="What is your gender?",
                          as_of=None) -> DataFrame:
-    """Load the delivery and survey files into month-split tables, then report one month from its parts alone."""
-    loads.visit_monthly_shard_load(spark, folder)
-    loads.survey_monthly_shard_load(spark, folder)
+    """One month's report, read from that month's parts of the month-split tables alone.
+
+    The delivery and survey files are loaded into those tables first, if they have changed since the last load.
+    """
+    loads.load_changed(spark, folder)
     return surveys.month_report(*loads.month_tables(spark, folder, month), question, as_of)
 
 
@@ -439,3 +441,7 @@ def brand_share_intervals(spark: SparkSession, folder: str, year=2019, z=1.96) -
 def frequent_brand_sets(spark: SparkSession, folder: str, market="LSR", year=2019, min_share=0.1, min_users=20) -> DataFrame:
     t = Tables(spark, folder)
     return panel.frequent_brand_sets(t.visits, t.brands, market, year, min_share, min_users)
+
+
+def brand_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return brand_flows.brand_flow_rank(Tables(spark, folder).raw_visits)
