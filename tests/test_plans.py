@@ -10,7 +10,9 @@ import re
 
 import pytest
 
+from visitscope.operators import quality, weekly
 from visitscope.plans import batch
+from visitscope.sources.tables import Tables
 
 #: Spark has no function that splits accents off letters, so brand names go through Python, each once.
 FOLDS_NAMES = "brand_name_matches"
@@ -75,3 +77,12 @@ def test_only_distinct_names_go_through_python(spark, sf001):
     tree = plan_text(getattr(batch, FOLDS_NAMES)(spark, sf001)).split("\n\n")[0]
     below = tree.split("ArrowEvalPython")[1:]
     assert below and all(part.index("HashAggregate") < part.index("Scan parquet") for part in below)
+
+
+def test_brand_ranks_reuse_the_visit_counts(spark, sf001):
+    t = Tables(spark, sf001)
+    for df, expected in ((weekly.brand_weekly_top_flag(t.visits), 1), (quality.top_list_check(t.top_list, t.brands, t.visits), 3)):
+        df.collect()
+        # What ran, with exchanges reused, comes before the plan as first made.
+        ran = plan_text(df).split("== Initial Plan ==")[0]
+        assert ran.count("Scan parquet") == expected

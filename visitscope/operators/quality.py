@@ -145,10 +145,11 @@ def top_list_check(top_list: DataFrame, brands: DataFrame, visits: DataFrame) ->
         F.count(F.lit(1)).alias("listed_rows")
     )
     known = brands.select("brand").distinct().withColumn("in_brands", F.lit(True))
-    ranked = rank_desc(brand_totals(visits), "visits", "brand_rank")
+    ranked = rank_desc(brand_totals(visits), "visits", "brand_rank").withColumnRenamed("brand", "_brand")
     return (
         listed.join(known, "brand", "left")
-        .join(ranked, "brand", "left")
+        # A plain join would count the visits a second time, without NULL brands.
+        .join(ranked, F.col("brand").eqNullSafe(F.col("_brand")), "left")
         .select(
             "brand",
             "listed_rows",

@@ -31,9 +31,11 @@ def brand_weekly_top_flag(visits: DataFrame, top_n: int = 100, ranking_visits: D
         totals = weekly.groupBy("brand").agg(F.sum("visits_per_week").cast("long").alias("_total"))
     else:
         totals = ranking_visits.groupBy("brand").agg(F.count(F.lit(1)).alias("_total"))
-    ranked = rank_desc(totals, "_total", "_rank").select("brand", "_rank")
-    flag = F.when(F.col("_rank").isNull(), F.lit(None)).when(F.col("_rank") <= F.lit(top_n), F.lit(1)).otherwise(F.lit(0))
-    return weekly.join(ranked, "brand", "left").select(
+    ranked = rank_desc(totals, "_total", "_rank").select(F.col("brand").alias("_brand"), "_rank")
+    unranked = F.col("brand").isNull() | F.col("_rank").isNull()
+    flag = F.when(unranked, F.lit(None)).when(F.col("_rank") <= F.lit(top_n), F.lit(1)).otherwise(F.lit(0))
+    # A plain join would count the visits again without NULL brands, instead of reusing the weekly counts.
+    return weekly.join(ranked, F.col("brand").eqNullSafe(F.col("_brand")), "left").select(
         "brand", "visit_week", "visits_per_week", flag.cast("int").alias("top_brand")
     )
 
