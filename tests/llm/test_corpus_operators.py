@@ -19,6 +19,7 @@ from visitscope.llm import exact_dedup, jaccard_join, packing, piece_encoding, p
 from visitscope.llm import text_ids, toxicity, url_filter
 from visitscope.llm.components import connected_components
 from visitscope.llm.nearest_neighbours import cosine_neighbours
+from visitscope.llm.shingles import shingle_sets
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder of tokenizer files")
@@ -111,6 +112,19 @@ def test_similar_groups_match_brute_force(docs, empty, monkeypatch, block):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+def test_similar_groups_hold_when_common_tokens_bring_guests(docs, empty, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CROWD", 1)
+    test_similar_groups_match_brute_force(docs, empty, monkeypatch, 4)
+
+
+def test_thinly_spread_shingles_count_as_common(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SLICE", 1000)
+    texts = [(i, f"a{i} b{i} c{i} d{i}" + " the same four words" * (i % 25 == 0)) for i in range(2000)]
+    shingle, n = jaccard_join.common_shingles(spark.createDataFrame(texts, "doc_id long, text string"), 4)
+    same = shingle_sets(pa.array(["the same four words"]), 4)[0][0]
+    assert shingle.tolist() == [same] and 20 <= n[0] <= 320  # it is in 80 documents
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7), (None, 1)], "a long, b long")
     found = {r.vertex: r.component for r in connected_components(edges).collect()}
